@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.functions import iso_instant
 
 
-def kept_copy_order(df: DataFrame) -> Column:
+def kept_copy_order() -> Column:
     """Sort key choosing the copy to keep: earliest ``created`` instant, then smallest
     ``status``, ``visibility`` and ``title`` in code-point order, nulls last at each step."""
     created = iso_instant("created")
@@ -29,7 +29,7 @@ def dedupe_collection(replays: DataFrame, columns: list[str] | None = None) -> D
     """
     wanted = [c for c in (columns or replays.columns) if c != "id"]
     payload = F.struct(*[F.col(c) for c in wanted]) if wanted else F.struct(F.lit(None).alias("_"))
-    order = F.struct(kept_copy_order(replays).alias("k"), F.xxhash64(payload).alias("h"))
+    order = F.struct(kept_copy_order().alias("k"), F.xxhash64(payload).alias("h"))
     kept = (
         replays.where(F.col("id").isNotNull())
         .groupBy("id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 from matchlens.schema import STAT_COLUMNS, stat_column_name, stat_columns
@@ -58,10 +59,19 @@ def _stat_path(column: str) -> str:
     raise KeyError(column)
 
 
+def _field_type(schema: T.StructType, path: str) -> T.DataType:
+    """Type at a dotted path inside a struct schema (walked in Python, no plan analysis)."""
+    dtype: T.DataType = schema
+    for part in path.split("."):
+        dtype = dtype[part].dataType
+    return dtype
+
+
 def _leaf_array(replays: DataFrame, team: str, path: str) -> Column:
-    arr = F.col(f"{team}.players.{path}")
-    dtype = replays.select(arr.alias("a")).schema["a"].dataType
-    return F.coalesce(arr, F.array().cast(dtype))
+    """One leaf of every player of a side as an array; an empty array when the side has none."""
+    player = _field_type(replays.schema, f"{team}.players").elementType
+    dtype = T.ArrayType(_field_type(player, path))
+    return F.coalesce(F.col(f"{team}.players.{path}"), F.array().cast(dtype))
 
 
 def player_arrays(
@@ -97,9 +107,25 @@ def player_arrays(
     )
 
 
-def explode_players(arrays: DataFrame, context: list[str] | None = None) -> DataFrame:
+def array_fields(stats: list[str] | None = None) -> list[str]:
+    """Names of the per-player arrays ``player_arrays`` produces (without the ``_p_`` prefix)."""
+    stats = STAT_COLUMNS if stats is None else stats
+    return ["team", *PLAYER_FIELDS, *stats]
+
+
+def match_columns(context: list[str] | None = None, keep: list[str] | None = None,
+                  stats: list[str] | None = None) -> list[str]:
+    """Output columns of ``player_arrays``, known without analysing its plan."""
+    return (["id", "date", "playlist_id", "tier", "duration", "_blue_won"] + (context or [])
+            + (keep or []) + [f"_p_{n}" for n in array_fields(stats)])
+
+
+def explode_players(
+    arrays: DataFrame, context: list[str] | None = None, names: list[str] | None = None
+) -> DataFrame:
     """One row per player from the output of ``player_arrays``."""
-    names = [c[3:] for c in arrays.columns if c.startswith("_p_")]
+    if names is None:
+        names = [c[3:] for c in arrays.columns if c.startswith("_p_")]
     stats = [n for n in names if n.startswith("stats_")]
     zipped = F.arrays_zip(*[F.col(f"_p_{n}").alias(n) for n in names])
     context = context or []
@@ -142,7 +168,7 @@ def extract_players(
     the ``stats_<group>_<leaf>`` columns in ``stats`` (all 84 by default) and
     any ``context`` columns of the match. A side without players adds no rows.
     """
-    return explode_players(player_arrays(replays, stats, context), context)
+    return explode_players(player_arrays(replays, stats, context), context, array_fields(stats))
 
 
 def player_names(replays: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def missing_count(features: dict[str, list[str]]) -> Column:
     """Number of the row's playlist features that are null; null for other playlists."""
     out = None
     for playlist, cols in features.items():
-        n = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+        # A flat array of null flags keeps the expression shallow however many features.
+        flags = F.array(*[F.col(c).isNull() for c in cols])
+        n = F.size(F.filter(flags, lambda x: x))
         out = (F.when if out is None else out.when)(F.col("playlist_id") == playlist, n)
     return out if out is not None else F.lit(None).cast("int")
 

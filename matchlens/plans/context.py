@@ -21,8 +21,16 @@ from pyspark.sql.utils import AnalysisException
 from matchlens.operators.collection import dedupe_collection
 from matchlens.operators.sampling import POPULATION, TEST, TRAIN, player_splits
 from matchlens.operators.scoring import kept_features, null_rates
-from matchlens.schema import RANKED_PLAYLISTS
-from matchlens.operators.players import explode_players, player_arrays
+from matchlens.schema import RANKED_PLAYLISTS, STAT_COLUMNS
+
+# Match columns carried on every flat player row besides the standard ones.
+PLAYER_CONTEXT = ["season"]
+from matchlens.operators.players import (
+    array_fields,
+    explode_players,
+    match_columns,
+    player_arrays,
+)
 from matchlens.session import workspace
 from matchlens.sources.tables import read_replays, read_table, table_path, written
 
@@ -56,21 +64,40 @@ class MatchData:
         """The deduplicated collection (kept copies), optionally narrowed to ``columns``."""
         return dedupe_collection(self.replays, columns)
 
-    def players_with(self, stats: list[str] | None = None, context: list[str] | None = None):
-        """Flat player rows of the deduplicated collection with only the given statistics.
+    def unnest_players(self, stats: list[str] | None = None, context: list[str] | None = None):
+        """Flat player rows of the deduplicated collection, computed from the documents.
 
         Matches are narrowed to the needed player leaves before the dedupe
         shuffle, so neither the scan nor the shuffle carries unused fields.
         """
         keys = ["created", "status", "visibility", "title"]
         arrays = player_arrays(self.replays, stats, context, keep=keys)
-        kept = dedupe_collection(arrays).drop(*keys, "n_copies")
-        return explode_players(kept, context)
+        wanted = [c for c in match_columns(context, None, stats) if c != "id"]
+        kept = dedupe_collection(arrays, ["id", *wanted]).select("id", *wanted)
+        return explode_players(kept, context, array_fields(stats))
 
     @cached_property
     def players(self) -> DataFrame:
-        """Flat player rows of the deduplicated collection, all statistics."""
-        return self.players_with()
+        """Flat player rows of the deduplicated collection, all statistics and the season.
+
+        Written once per input as Parquet partitioned by playlist and read
+        back: later plans start from a flat, column-pruned scan (filters on
+        playlist prune whole folders) instead of re-unnesting documents.
+        """
+        path = self.cache_dir("players") + "/players"
+        if not table_exists(self.spark, path):
+            written(self.unnest_players(context=PLAYER_CONTEXT), path, ["playlist_id"])
+        flat = self.spark.read.parquet(path)
+        self._player_columns = [c for c in flat.columns if c != "playlist_id"]
+        cols = self._player_columns
+        return flat.select(*cols[:6], "playlist_id", *cols[6:])
+
+    def players_with(self, stats: list[str] | None = None, context: list[str] | None = None):
+        """Player rows with only the given statistics (and context columns)."""
+        base = [c for c in self.players.columns
+                if not c.startswith("stats_") and c not in PLAYER_CONTEXT]
+        return self.players.select(*base, *(STAT_COLUMNS if stats is None else stats),
+                                   *(context or []))
 
     def fingerprint(self, *names: str) -> str:
         """Identity of the input files of the named tables, for caching derived tables."""

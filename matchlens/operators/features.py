@@ -25,6 +25,8 @@ def gate_incomplete(
         model_input = (F.when if model_input is None else model_input.when)(
             F.col("playlist_id") == playlist, expr
         )
+    if model_input is None:
+        model_input = F.lit(None).cast("array<double>")
     n_missing = missing_count(features).cast("int")
     return rows.withColumn("n_missing", n_missing).withColumn(
         "scorable", F.col("n_missing") <= max_missing

@@ -120,10 +120,12 @@ def percentile_tags(threshold: float = PERCENTILE_THRESHOLD) -> Column:
     ))
 
 
-BEST_TAG = F.struct(
-    F.lit("Analyzer MVP").alias("name"),
-    F.lit("Best player of the match by predicted tier and score.").alias("description"),
-)
+def best_tag() -> Column:
+    """Tag 7, for the match's best player."""
+    return F.struct(
+        F.lit("Analyzer MVP").alias("name"),
+        F.lit("Best player of the match by predicted tier and score.").alias("description"),
+    )
 
 
 def best_and_match_tier(scored: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def analyse(
     peers = population.select("playlist_id", "tier", *PEER_METRICS)
     ranked = peer_percentiles(predicted, peers)
     with_best = best_and_match_tier(ranked)
-    best = F.when(F.col("is_best"), F.array(BEST_TAG)).otherwise(F.array().cast(f"array<{TAG}>"))
+    best = F.when(F.col("is_best"), F.array(best_tag())).otherwise(F.array().cast(f"array<{TAG}>"))
     structs = F.when(
         F.col("scorable"), F.concat(rule_tags(smurf), percentile_tags(threshold), best)
     )

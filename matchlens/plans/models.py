@@ -95,8 +95,10 @@ def predict_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_predictions(m).select("replay_id", "slot", "id", "playlist_id", "raw", "predict")
 
 
-ANALYSIS_COLUMNS = ["replay_id", "slot", "id", "team", "tier", "predict", "is_best", "tags",
-                    F.col("winner_side").alias("winner"), "match_tier"]
+def analysis_columns() -> list:
+    """Columns of an analysed player row, as the analysis jobs return them."""
+    return ["replay_id", "slot", "id", "team", "tier", "predict", "is_best", "tags",
+            F.col("winner_side").alias("winner"), "match_tier"]
 
 
 def model_analysis(m: MatchData, players: DataFrame | None = None) -> DataFrame:
@@ -111,7 +113,7 @@ def analyze_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     m = MatchData(spark, data_dir)
     analysed = model_analysis(m).cache()
     write_documents(spark, m, analysed, "analyze_replays")
-    return analysed.select(*ANALYSIS_COLUMNS)
+    return analysed.select(*analysis_columns())
 
 
 def _test_analysis(m: MatchData) -> DataFrame:

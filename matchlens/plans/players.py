@@ -42,8 +42,8 @@ def build_player_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded stratified population / test / train splits of the player rows, written as
     a table of all player columns partitioned by split."""
     m = MatchData(spark, data_dir)
-    out = written(m.player_splits, new_run_dir(spark, "build_player_splits") + "/players", ["split"])
-    return out.select("replay_id", "slot", "id", "playlist_id", "tier", "split")
+    # The splits are already a table partitioned by split (see MatchData.player_splits).
+    return m.player_splits.select("replay_id", "slot", "id", "playlist_id", "tier", "split")
 
 
 BUILD_PLAYER_SPLITS_SQL = with_ctes(KEPT, PLAYERS, SPLITS) + """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import requests as req
 from matchlens.plans.context import MatchData
-from matchlens.plans.models import ANALYSIS_COLUMNS, model_analysis
+from matchlens.plans.models import analysis_columns, model_analysis
 from matchlens.plans.sql import KEPT, with_ctes
 
 
@@ -49,7 +49,7 @@ def analyze_requested_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     answered = req.answered_requests(resolved, last, kept)
     targets = answered.select("replay_id").distinct()
     players = m.players.join(targets, "replay_id", "left_semi")
-    analysed = model_analysis(m, players).select(*ANALYSIS_COLUMNS)
+    analysed = model_analysis(m, players).select(*analysis_columns())
     return answered.join(analysed, "replay_id").select(
         "request_id", "route", "replay_id", "slot", "id", "team", "tier", "predict", "is_best",
         "tags", "winner", "match_tier",

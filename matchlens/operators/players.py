@@ -35,20 +35,29 @@ def team_goals(team: str) -> Column:
 def winner_side() -> Column:
     """'blue' with strictly more goals, otherwise 'orange' (a draw goes to orange); null
     when either total is null."""
-    blue, orange = team_goals("blue"), team_goals("orange")
+    return winner_from_goals(team_goals("blue"), team_goals("orange"))
+
+
+def goal_columns() -> dict[str, Column]:
+    """The two goal totals, the only team leaves the winner needs."""
+    return {"blue_goals": team_goals("blue"), "orange_goals": team_goals("orange")}
+
+
+def winner_from_goals(blue: Column, orange: Column) -> Column:
     return F.when(blue.isNull() | orange.isNull(), F.lit(None).cast("string")).when(
         blue > orange, F.lit("blue")
     ).otherwise(F.lit("orange"))
 
 
 def match_winner(replays: DataFrame) -> DataFrame:
-    """Goals per side, the winning side and the overtime flag of each match."""
+    """Goals per side, the winning side and the overtime flag of each match; takes documents
+    or rows that already carry ``blue_goals`` and ``orange_goals``."""
+    if "blue_goals" not in replays.columns:
+        replays = replays.select("id", "overtime", *[c.alias(n) for n, c in goal_columns().items()])
+    blue, orange = F.col("blue_goals"), F.col("orange_goals")
     return replays.select(
-        "id",
-        team_goals("blue").alias("blue_goals"),
-        team_goals("orange").alias("orange_goals"),
-        winner_side().alias("winner"),
-        "overtime",
+        "id", blue.alias("blue_goals"), orange.alias("orange_goals"),
+        winner_from_goals(blue, orange).alias("winner"), "overtime",
     )
 
 
@@ -172,8 +181,15 @@ def extract_players(
 
 
 def player_names(replays: DataFrame) -> DataFrame:
-    """(replay_id, name) for every named player: the narrow unnest used by name lookups."""
-    names = F.concat(_leaf_array(replays, "blue", "name"), _leaf_array(replays, "orange", "name"))
+    """(replay_id, name) for every named player: the narrow unnest used by name lookups.
+
+    Takes documents, or rows already narrowed to ``_blue_names`` and ``_orange_names``."""
+    if "_blue_names" in replays.columns:
+        empty = F.array().cast("array<string>")
+        names = F.concat(F.coalesce(F.col("_blue_names"), empty),
+                         F.coalesce(F.col("_orange_names"), empty))
+    else:
+        names = F.concat(_leaf_array(replays, "blue", "name"), _leaf_array(replays, "orange", "name"))
     return replays.select(F.col("id").alias("replay_id"), F.explode(names).alias("name")).where(
         F.col("name").isNotNull()
     )

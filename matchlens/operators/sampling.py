@@ -92,14 +92,12 @@ def match_splits(
     replays: DataFrame, size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Stratified splits of whole matches: one row per match (``id``, ``playlist_id``,
-    ``tier``, ``n_players``, ``split``), strata (playlist_id, lowest tier)."""
-    n_players = F.size(F.coalesce(F.col("blue.players.name"), F.array())) + F.size(
-        F.coalesce(F.col("orange.players.name"), F.array())
-    )
-    rows = replays.select(
-        "id", "playlist_id", F.col("min_rank.tier").alias("tier"),
-        n_players.cast("bigint").alias("n_players"),
-    ).where(
+    ``tier``, ``n_players``, ``split``), strata (playlist_id, lowest tier). Takes documents or
+    rows already carrying ``tier`` and ``n_players``."""
+    if "n_players" not in replays.columns:
+        replays = replays.select("id", "playlist_id", F.col("min_rank.tier").alias("tier"),
+                                 match_size().alias("n_players"))
+    rows = replays.select("id", "playlist_id", "tier", "n_players").where(
         F.col("playlist_id").isNotNull() & F.col("tier").isNotNull() & (F.col("n_players") > 0)
     )
     quota = quota_for(distinct_count(rows, "tier"), size)
@@ -112,6 +110,12 @@ def match_splits(
     )
 
 
+def match_size() -> Column:
+    """Players in a match, both sides, from one leaf array per side."""
+    return (F.size(F.coalesce(F.col("blue.players.name"), F.array()))
+            + F.size(F.coalesce(F.col("orange.players.name"), F.array()))).cast("bigint")
+
+
 def exclude_ids(rows: DataFrame, taken: DataFrame, key: str = "id") -> DataFrame:
     """Rows whose key is not among ``taken``'s."""
     return rows.join(taken.select(key), key, "left_anti")

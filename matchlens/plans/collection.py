@@ -35,7 +35,7 @@ def duplicate_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning side of every stored match from the teams' goal totals."""
     m = MatchData(spark, data_dir)
-    return players.match_winner(m.collection(["blue", "orange", "overtime"]))
+    return players.match_winner(m.collection(["overtime"], players.goal_columns()))
 
 
 MATCH_WINNER_SQL = with_ctes(KEPT) + """
@@ -114,8 +114,9 @@ def search_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doubles and standard matches of season code f14 between tiers 10 and 15 in which the
     collection's most frequent player name plays."""
     m = MatchData(spark, data_dir)
+    names = {f"_{t}_names": F.col(f"{t}.players.name") for t in ("blue", "orange")}
     kept = m.collection(
-        ["playlist_id", "season", "season_type", "min_rank", "max_rank", "date", "blue", "orange"]
+        ["playlist_id", "season", "season_type", "min_rank", "max_rank", "date"], names
     )
     found = catalog.search_replays(
         kept, playlists=["ranked-doubles", "ranked-standard"], season=14,
@@ -125,3 +126,9 @@ def search_replays(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "playlist_id", "season", F.col("min_rank.tier").alias("min_tier"),
         F.col("max_rank.tier").alias("max_tier"), "date",
     )
+
+
+DUPLICATE_REPLAYS_SQL = f"""
+SELECT id, count(*) AS n_copies, count(DISTINCT r) AS n_distinct, count(DISTINCT r) > 1 AS differs,
+  min({instant('created')}) AS first_created, max({instant('created')}) AS last_created
+FROM replays r WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""

@@ -60,9 +60,20 @@ class MatchData:
         """Every stored row, duplicates included."""
         return read_replays(self.spark, self.path("replays"))
 
-    def collection(self, columns: list[str] | None = None) -> DataFrame:
-        """The deduplicated collection (kept copies), optionally narrowed to ``columns``."""
-        return dedupe_collection(self.replays, columns)
+    def collection(
+        self, columns: list[str] | None = None, derived: dict | None = None
+    ) -> DataFrame:
+        """The deduplicated collection (kept copies), optionally narrowed to ``columns`` plus
+        ``derived`` columns (name to expression over a document), computed before the dedupe
+        shuffle so that only the leaves they use are read and moved."""
+        if not derived:
+            return dedupe_collection(self.replays, columns)
+        keys = ["created", "status", "visibility", "title"]
+        plain = list(columns or [])
+        narrow = self.replays.select(
+            "id", *dict.fromkeys(plain + keys), *[c.alias(n) for n, c in derived.items()]
+        )
+        return dedupe_collection(narrow, ["id", *plain, *derived])
 
     def unnest_players(self, stats: list[str] | None = None, context: list[str] | None = None):
         """Flat player rows of the deduplicated collection, computed from the documents.

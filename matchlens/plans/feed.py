@@ -92,3 +92,17 @@ SELECT id, min(fetch_id) AS fetch_id, arg_min(fetched_at, fetch_id) AS fetched_a
     fetch_id) AS season,
   count(*) AS n_fetches
 FROM fresh GROUP BY id"""
+
+CRAWL_CELL_REPORT_SQL = "WITH " + CANDIDATES_SQL + """,
+cls AS (SELECT f.fetch_id, f.season, f.playlist, f.rank_id, c.id, c.fetch_id IS NOT NULL AS is_cand
+        FROM replay_feed f LEFT JOIN cand c USING (fetch_id)),
+st AS (SELECT DISTINCT id FROM replays WHERE id IS NOT NULL),
+x AS (SELECT cls.*, is_cand AND id IN (SELECT id FROM st) AS already,
+        is_cand AND id NOT IN (SELECT id FROM st) AS fresh FROM cls),
+w AS (SELECT min(fetch_id) AS fid FROM x WHERE fresh GROUP BY id)
+SELECT season, playlist, rank_id, count(*) AS attempts,
+  count(*) FILTER (WHERE NOT is_cand) AS errors,
+  count(*) FILTER (WHERE already) AS already_stored,
+  count(*) FILTER (WHERE fetch_id IN (SELECT fid FROM w)) AS appended,
+  count(*) FILTER (WHERE fresh AND fetch_id NOT IN (SELECT fid FROM w)) AS repeats
+FROM x GROUP BY ALL"""

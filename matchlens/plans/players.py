@@ -9,7 +9,7 @@ from matchlens.operators import percentiles, reports, sampling
 
 from matchlens.operators.scoring import MAX_NULL_RATE, null_rates
 from matchlens.plans.context import MatchData
-from matchlens.plans.sql import KEPT, PLAYERS, SPLITS, with_ctes
+from matchlens.plans.sql import KEPT, PLAYERS, SPLITS, instant, with_ctes
 from matchlens.schema import NUMERIC_STAT_COLUMNS, STAT_COLUMNS
 from matchlens.session import new_run_dir
 from matchlens.sources.tables import written
@@ -56,7 +56,9 @@ def build_match_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     m = MatchData(spark, data_dir)
     run = new_run_dir(spark, "build_match_splits")
     matches = written(
-        sampling.match_splits(m.collection(["playlist_id", "min_rank", "blue", "orange"])),
+        sampling.match_splits(m.collection(
+            ["playlist_id"], {"tier": F.col("min_rank.tier"), "n_players": sampling.match_size()}
+        )),
         run + "/matches",
     )
     players = m.players.join(matches.select(F.col("id").alias("replay_id"), "split"), "replay_id")
@@ -248,3 +250,25 @@ def full_peer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles.peer_profile(probes, peers, NUMERIC_STAT_COLUMNS)
 
 
+
+
+LATEST_REPLAY_PER_NAME_SQL = with_ctes(KEPT, PLAYERS) + f""",
+named AS (SELECT * FROM players WHERE name IS NOT NULL),
+ranked AS (SELECT name, replay_id, date, row_number() OVER (PARTITION BY name
+  ORDER BY {instant('date')} DESC NULLS LAST, replay_id) AS rn FROM named),
+counts AS (SELECT name, count(DISTINCT replay_id) AS n_matches FROM named GROUP BY name)
+SELECT r.name, r.replay_id, r.date, c.n_matches FROM ranked r JOIN counts c USING (name)
+WHERE r.rn = 1"""
+
+PLAYER_SUMMARY_SQL = with_ctes(KEPT, PLAYERS) + f""",
+pr AS (SELECT * FROM players WHERE player_id IS NOT NULL),
+ranked AS (SELECT player_id, replay_id, row_number() OVER (PARTITION BY player_id
+  ORDER BY {instant('date')} DESC NULLS LAST, replay_id) AS rn FROM pr),
+agg AS (SELECT player_id, count(DISTINCT replay_id) AS n_matches,
+  count(DISTINCT CASE WHEN winner THEN replay_id END) AS n_wins,
+  sum(stats_core_goals)::BIGINT AS goals, count(*) FILTER (WHERE stats_core_mvp) AS mvp_count,
+  coalesce(list_sort(list_distinct(list(playlist_id) FILTER (WHERE playlist_id IS NOT NULL))), [])
+    AS playlists,
+  coalesce(list_sort(list_distinct(list(name) FILTER (WHERE name IS NOT NULL))), []) AS names
+  FROM pr GROUP BY player_id)
+SELECT a.*, r.replay_id AS last_replay_id FROM agg a JOIN ranked r USING (player_id) WHERE r.rn = 1"""

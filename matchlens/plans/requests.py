@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import requests as req
 from matchlens.plans.context import MatchData
 from matchlens.plans.models import analysis_columns, model_analysis
-from matchlens.plans.sql import KEPT, with_ctes
+from matchlens.plans.sql import KEPT, PLAYERS, instant, with_ctes
 
 
 def _inputs(m: MatchData):
@@ -64,3 +64,32 @@ SELECT r.request_id, r.replay_id, k.id IS NOT NULL AS found, k.playlist_id,
 FROM analysis_requests r LEFT JOIN kept k ON k.id = r.replay_id
 WHERE r.route = '/replay'"""
 
+
+_LAST = f""",
+last_req AS (SELECT r.request_id, a.name FROM analysis_requests r
+             LEFT JOIN accounts a ON a.token_sha = r.token_sha WHERE r.route = '/last'),
+named AS (SELECT DISTINCT name, replay_id, date FROM players WHERE name IS NOT NULL),
+best AS (SELECT name, replay_id, date, row_number() OVER (PARTITION BY name
+  ORDER BY {instant('date')} DESC NULLS LAST, replay_id) AS rn FROM named),
+last_hit AS (SELECT l.request_id, l.name, b.replay_id, b.date AS replay_date
+             FROM last_req l LEFT JOIN best b ON b.name = l.name AND b.rn = 1)"""
+
+LATEST_REPLAY_BY_ACCOUNT_SQL = with_ctes(KEPT, PLAYERS) + _LAST + """
+SELECT * FROM last_hit"""
+
+UNANSWERED_REQUESTS_SQL = with_ctes(KEPT, PLAYERS) + _LAST + """,
+res AS (SELECT r.request_id, k.id IS NOT NULL AS found, k.playlist_id AS pl
+        FROM analysis_requests r LEFT JOIN kept k ON k.id = r.replay_id WHERE r.route = '/replay'),
+lst AS (SELECT h.request_id, h.replay_id AS hit, k.playlist_id AS pl
+        FROM last_hit h LEFT JOIN kept k ON k.id = h.replay_id),
+why AS (
+  SELECT r.request_id, r.route, r.received_at,
+    CASE WHEN r.token_sha IS NULL THEN 'no_token'
+         WHEN r.token_sha NOT IN (SELECT token_sha FROM accounts) THEN 'unknown_token'
+         WHEN r.route IS NULL OR r.route NOT IN ('/replay', '/last') THEN 'bad_route'
+         WHEN r.route = '/replay' AND NOT res.found THEN 'not_found'
+         WHEN r.route = '/last' AND lst.hit IS NULL THEN 'no_match'
+         WHEN NOT coalesce(coalesce(res.pl, lst.pl) IN ('ranked-duels','ranked-doubles','ranked-standard'), false)
+           THEN 'unsupported_playlist' END AS reason
+  FROM analysis_requests r LEFT JOIN res USING (request_id) LEFT JOIN lst USING (request_id))
+SELECT * FROM why WHERE reason IS NOT NULL"""

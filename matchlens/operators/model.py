@@ -50,8 +50,8 @@ def fit(rows: DataFrame, playlist: str, features: list[str], seed: int = SEED) -
 
 
 def predict(rows: DataFrame, models: dict[str, TierModel]) -> DataFrame:
-    """Apply each playlist's model to its rows: ``raw`` prediction and ``predict``, its
-    half-to-even rounding, null for rows that are not scorable."""
+    """Apply each playlist's model to its rows: the ``raw`` prediction of every row and
+    ``predict``, its half-to-even rounding, null for rows that are not scorable."""
     parts = []
     for playlist, tm in models.items():
         part = as_vectors(rows.where(F.col("playlist_id") == playlist))
@@ -62,8 +62,7 @@ def predict(rows: DataFrame, models: dict[str, TierModel]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.withColumn("raw", F.when(F.col("scorable"), F.col("raw")))
-    return out.withColumn("predict", round_half_even("raw"))
+    return out.withColumn("predict", F.when(F.col("scorable"), round_half_even("raw")))
 
 
 def save_models(spark: SparkSession, models: dict[str, TierModel], path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators.collection import dedupe_collection
-from matchlens.operators.sampling import POPULATION, TEST, TRAIN, player_splits
+from matchlens.operators.sampling import DEFAULT_SIZE, POPULATION, TEST, TRAIN, player_splits
 from matchlens.operators.scoring import kept_features, null_rates
 from matchlens.schema import RANKED_PLAYLISTS, STAT_COLUMNS
 
@@ -45,9 +45,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 class MatchData:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, split_size: int = DEFAULT_SIZE):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.split_size = split_size
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
@@ -128,9 +129,9 @@ class MatchData:
     def player_splits(self) -> DataFrame:
         """All player rows with a tier and playlist, labelled population / test / train,
         as a table partitioned by split (written once per input)."""
-        path = self.cache_dir("player-splits") + "/players"
+        path = self.cache_dir(f"player-splits-{self.split_size}") + "/players"
         if not table_exists(self.spark, path):
-            written(player_splits(self.players), path, ["split"])
+            written(player_splits(self.players, self.split_size), path, ["split"])
         return self.spark.read.parquet(path)
 
     def split(self, name: str) -> DataFrame:

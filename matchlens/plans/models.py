@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,37 +29,45 @@ def _gated(m: MatchData, rows: DataFrame) -> DataFrame:
     return gate_incomplete(rows, m.manifest)
 
 
+def _fit_one(cut: DataFrame, playlist: str, features: list[str]):
+    """Fit one playlist's forest on its fit rows and measure it on its holdout rows."""
+    rows = cut.where(F.col("playlist_id") == playlist)
+    fit_rows = rows.where(~F.col("cut"))
+    if fit_rows.limit(1).count() == 0:
+        return None
+    tm = tier_model.fit(fit_rows, playlist, features)
+    holdout = tier_model.predict(
+        rows.where(F.col("cut")).withColumn("scorable", F.lit(True)), {playlist: tm}
+    )
+    metrics = reports.regression_metrics(holdout, by=[]).first()
+    n_rows = rows.count()
+    names = ["mae", "mse", "rmse", "r2", "explained_variance", "max_error", "accuracy"]
+    report = (playlist, features, n_rows, metrics["n"] if metrics else 0,
+              *[(metrics[k] if metrics else None) for k in names])
+    return tm, report
+
+
 def fit_models(m: MatchData) -> tuple[dict, DataFrame]:
-    """Fit one forest per modelled playlist on 75% of its train rows; report the holdout."""
+    """Fit one forest per modelled playlist on 75% of its train rows; report the holdout.
+
+    The playlists' fits are independent jobs, submitted together from driver
+    threads so the cluster runs them side by side.
+    """
     spark = m.spark
     train = _gated(m, m.train.where(F.col("playlist_id").isin(RANKED_PLAYLISTS)))
     cut = fraction_cut(train, ["playlist_id"], ["replay_id", "slot"], HOLDOUT).cache()
-    models, reports_ = {}, []
-    for playlist, features in m.manifest.items():
-        rows = cut.where(F.col("playlist_id") == playlist)
-        fit_rows = rows.where(~F.col("cut"))
-        if fit_rows.limit(1).count() == 0:
-            continue
-        tm = tier_model.fit(fit_rows, playlist, features)
-        models[playlist] = tm
-        holdout = tier_model.predict(
-            rows.where(F.col("cut")).withColumn("scorable", F.lit(True)), {playlist: tm}
-        )
-        metrics = reports.regression_metrics(holdout, by=[]).first()
-        n_rows = rows.count()
-        n_holdout = metrics["n"] if metrics else 0
-        reports_.append((
-            playlist, features, n_rows, n_holdout,
-            *[(metrics[k] if metrics else None) for k in
-              ["mae", "mse", "rmse", "r2", "explained_variance", "max_error", "accuracy"]],
-        ))
+    manifest = m.manifest
+    with ThreadPoolExecutor(max_workers=max(1, len(manifest))) as pool:
+        done = list(pool.map(lambda item: _fit_one(cut, *item), manifest.items()))
     cut.unpersist()
-    return models, spark.createDataFrame(reports_, TRAIN_REPORT)
+    models = {tm.playlist_id: tm for tm, _ in filter(None, done)}
+    rows = [report for _, report in filter(None, done)]
+    return models, spark.createDataFrame(rows, TRAIN_REPORT)
 
 
 def trained_models(m: MatchData) -> tuple[dict, DataFrame]:
     """Models and training report, fitted once per input and reloaded afterwards."""
-    path = m.cache_dir("models")
+    path = m.cache_dir(f"models-{m.split_size}")
     if table_exists(m.spark, f"{path}/report"):
         return tier_model.load_models(m.spark, path), m.spark.read.parquet(f"{path}/report")
     models, report = fit_models(m)
@@ -116,11 +126,14 @@ def analyze_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysed.select(*analysis_columns())
 
 
-def _test_analysis(m: MatchData) -> DataFrame:
-    """Analysis of the matches behind the test split, each once, kept to scored test rows."""
+def _test_analysis(m: MatchData, keep_all: bool = False) -> DataFrame:
+    """Analysis of the matches behind the test split, each once, kept to scored test rows
+    (or every analysed row with ``keep_all``)."""
     test_keys = m.test.select("replay_id", "slot")
     matches = m.players.join(test_keys.select("replay_id").distinct(), "replay_id", "left_semi")
     analysed = model_analysis(m, matches)
+    if keep_all:
+        return analysed
     return analysed.join(test_keys, ["replay_id", "slot"], "left_semi").where(F.col("scorable"))
 
 
@@ -133,4 +146,10 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag frequency among the analysed test players per playlist."""
     m = MatchData(spark, data_dir)
-    return reports.tag_frequency(_test_analysis(m), ["playlist_id"])
+    tags = reports.tag_frequency(_test_analysis(m), ["playlist_id"]).drop("n_replays")
+    matches = _test_analysis(m, keep_all=True).groupBy("playlist_id").agg(
+        F.count_distinct("replay_id").alias("n_replays")
+    )
+    return tags.join(matches, "playlist_id").select(
+        "playlist_id", "tag", "n", "share", "n_replays", "n_players"
+    )

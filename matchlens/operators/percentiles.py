@@ -70,7 +70,14 @@ def _ranked_in_place(probes: DataFrame, peers: DataFrame, metrics, cohort, names
     )
 
 
-def _ranked_by_histogram(probes, peers, metrics, cohort, names, keys) -> DataFrame:
+def _long_ranks(probes, peers, metrics, cohort, keys) -> DataFrame:
+    """Exact ranks without any broadcast: one row per probe and metric with a non-null value
+    (``keys``, ``metric`` index, ``value``, ``n``, ``pct``).
+
+    Peer values are counted per (cohort, metric, value); the probes' distinct
+    values join them with weight 0; a running sum per (cohort, metric) gives
+    ``lt``, the partition sum ``n``; an equi-join brings the ranks back.
+    """
     def long(df, with_keys):
         pairs = F.explode(F.array(*[
             F.struct(F.lit(i).alias("metric"), _value(m).alias("value")) for i, m in enumerate(metrics)
@@ -95,22 +102,24 @@ def _ranked_by_histogram(probes, peers, metrics, cohort, names, keys) -> DataFra
     hist = hist.withColumn("lt", F.coalesce(F.sum("eq").over(before), F.lit(0))).withColumn(
         "n", F.sum("eq").over(part)
     )
-    scored = probe_long.join(hist, [*cohort, "metric", "value"]).select(
-        *keys, "metric", _formula(F.col("lt"), F.col("eq"), F.col("n"), F.col("value")).alias("pct")
+    # A probe whose cohort has no peers joins no histogram row with n > 0: n is 0, pct 1.0.
+    return probe_long.join(hist, [*cohort, "metric", "value"]).select(
+        *keys, "metric", "value", F.col("n").cast("bigint").alias("n"),
+        _formula(F.col("lt"), F.col("eq"), F.col("n"), F.col("value")).alias("pct"),
     )
+
+
+def _ranked_by_histogram(probes, peers, metrics, cohort, names, keys) -> DataFrame:
+    scored = _long_ranks(probes, peers, metrics, cohort, keys)
     wide = scored.groupBy(*keys).agg(*[
         F.max(F.when(F.col("metric") == i, F.col("pct"))).alias(names[i]) for i in range(len(metrics))
     ])
     sizes = peers.groupBy(*cohort).agg(F.count(F.lit(1)).alias("n_peers"))
     out = probes.join(sizes, cohort, "left").join(wide, keys, "left")
-    fill = [
-        F.when(_value(m).isNotNull(), F.coalesce(F.col(names[i]), F.lit(1.0))).alias(names[i])
-        for i, m in enumerate(metrics)
-    ]
     return out.select(
         *[c for c in probes.columns],
         F.coalesce(F.col("n_peers"), F.lit(0)).alias("n_peers"),
-        *fill,
+        *[F.col(n) for n in names],
     )
 
 
@@ -145,6 +154,7 @@ def approx_peer_percentiles(
     names: list[str] | None = None,
     points: int = SKETCH_POINTS,
     accuracy: int = SKETCH_ACCURACY,
+    max_broadcast_values: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
     """As ``peer_percentiles`` within about ``1 / (2 × points)``, from a quantile sketch.
 
@@ -162,7 +172,9 @@ def approx_peer_percentiles(
             for i, m in enumerate(metrics)
         ],
     )
-    joined = probes.join(F.broadcast(sketch), cohort, "left")
+    cohorts = peers.select(*cohort).distinct().count()
+    small = cohorts * len(metrics) * points <= max_broadcast_values
+    joined = probes.join(F.broadcast(sketch) if small else sketch, cohort, "left")
     empty = F.array().cast("array<double>")
     pcts = []
     for i, m in enumerate(metrics):
@@ -187,9 +199,16 @@ def peer_profile(
     metrics: list[str],
     cohort: list[str] = COHORT,
     keys: list[str] = ("replay_id", "slot"),
+    max_broadcast_values: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
     """Long form over many metrics: one row per probe and metric with a non-null value:
     keys, ``feature``, ``value``, ``n`` (non-null peer values) and ``pct``."""
+    keys = list(keys)
+    if peers.count() * len(metrics) > max_broadcast_values:
+        ranks = _long_ranks(probes, peers, metrics, cohort, keys)
+        names = F.array(*[F.lit(m) for m in metrics])
+        return ranks.select(*keys, F.get(names, F.col("metric")).alias("feature"), "value", "n",
+                            "pct")
     arrays = cohort_arrays(peers, metrics, cohort)
     joined = probes.select(*keys, *cohort, *metrics).join(F.broadcast(arrays), cohort, "left")
     empty = F.array().cast("array<double>")

@@ -172,3 +172,25 @@ def test_empty_side_adds_no_rows(spark):
     doc2["blue"] = None
     rows = extract_players(replays_df(spark, [doc, doc2]), stats=[]).collect()
     assert [(r.replay_id, r.slot) for r in rows] == [("m", 0)]
+
+
+def test_profile_plans_agree(spark):
+    import random
+
+    rng = random.Random(3)
+    peers = spark.createDataFrame(
+        [("p", t, rng.choice([None, float(rng.randint(0, 9))]), float(rng.random()))
+         for t in (1, 2) for _ in range(40)],
+        "playlist_id string, tier int, a double, b double")
+    probes = spark.createDataFrame(
+        [(f"r{i}", i, "p", rng.choice([1, 2, 3]), rng.choice([None, float(rng.randint(0, 9))]),
+          float(rng.random())) for i in range(60)],
+        "replay_id string, slot int, playlist_id string, tier int, a double, b double")
+    fast = percentiles.peer_profile(probes, peers, ["a", "b"])
+    slow = percentiles.peer_profile(probes, peers, ["a", "b"], max_broadcast_values=0)
+    cols = ["replay_id", "slot", "feature", "value", "n", "pct"]
+    a = sorted(tuple(r) for r in fast.select(*cols).collect())
+    b = sorted(tuple(r) for r in slow.select(*cols).collect())
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:5] == y[:5] and x[5] == pytest.approx(y[5])

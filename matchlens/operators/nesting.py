@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions import rank_name
-from matchlens.operators.players import winner_side
+from matchlens.operators.players import winner_from_goals, winner_side
 
 NESTED_PLAYER = (
     "struct<id:string,name:string,predict:struct<tier:int,mvp:boolean,"
@@ -15,7 +15,8 @@ NESTED_PLAYER = (
 
 
 def nest_analysis(matches: DataFrame, analysed: DataFrame) -> DataFrame:
-    """Per match of ``matches``: ``id``, ``winner``, ``predict_tier`` and the players of
+    """Per match of ``matches`` (documents, or rows with ``blue_goals`` and ``orange_goals``):
+    ``id``, ``winner``, ``predict_tier`` and the players of
     each side in slot order, each with its ``predict`` object (tier, best-player flag,
     tags). A side without players gives an empty array; unscored players have a null
     tier and tags. The input documents are left as they are.
@@ -40,7 +41,11 @@ def nest_analysis(matches: DataFrame, analysed: DataFrame) -> DataFrame:
         picked = F.transform(F.filter("_ps", lambda x: x["team"] == team), lambda x: x["player"])
         return F.coalesce(picked, empty).alias(f"{team}_players")
 
-    docs = matches.select("id", winner_side().alias("winner"))
+    if "blue_goals" in matches.columns:
+        winner = winner_from_goals(F.col("blue_goals"), F.col("orange_goals"))
+    else:
+        winner = winner_side()
+    docs = matches.select("id", winner.alias("winner"))
     joined = docs.join(per_match, docs["id"] == per_match["replay_id"], "left")
     return joined.select("id", "winner", "predict_tier", side("blue"), side("orange"))
 

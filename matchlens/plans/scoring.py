@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import reports
 from matchlens.operators.catalog import supported_flag
 from matchlens.operators.nesting import analysed_documents, nest_analysis, scoreboard
+from matchlens.operators.players import goal_columns
 from matchlens.operators.scoring import analyse, standin_predict
 from matchlens.plans.context import MatchData
 from matchlens.schema import RANKED_PLAYLISTS
@@ -131,11 +132,10 @@ def _modelled_matches(m: MatchData) -> DataFrame:
 def nest_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis put back into the modelled matches, written as JSON documents."""
     m = MatchData(spark, data_dir)
-    nested = written(
-        nest_analysis(_modelled_matches(m), standin_analysis(m)),
-        new_run_dir(spark, "nest_analysis") + "/nested",
-    )
-    write_json_documents(nested, new_run_dir(spark, "nest_analysis") + "/json")
+    matches = m.collection(["playlist_id"], goal_columns()).where(supported_flag())
+    run = new_run_dir(spark, "nest_analysis")
+    nested = written(nest_analysis(matches, standin_analysis(m)), run + "/nested")
+    write_json_documents(nested, run + "/json")
     return nested
 
 

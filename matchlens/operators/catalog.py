@@ -32,10 +32,18 @@ def with_rank_name(replays: DataFrame) -> DataFrame:
     )
 
 
-def replays_by_id(replays: DataFrame, ids: list[str]) -> DataFrame:
+def replays_by_id(replays: DataFrame, ids: list[str] | DataFrame) -> DataFrame:
+    """Matches with the given ids: a short list, or a one-column DataFrame ``id`` of any size."""
+    if isinstance(ids, DataFrame):
+        return replays.join(ids.select("id").distinct(), "id", "left_semi")
     return replays.where(F.col("id").isin(ids))
 
 
+def for_playlist(df: DataFrame, playlist_id: str) -> DataFrame:
+    """Rows of one playlist (prunes whole folders on a table partitioned by playlist)."""
+    return df.where(F.col("playlist_id") == playlist_id)
+
+
 def supported_flag(playlists: list[str] = RANKED_PLAYLISTS):
     """True for a playlist with a model, compared exactly; null playlist is not supported."""
     return F.coalesce(F.col("playlist_id").isin(playlists), F.lit(False))

@@ -49,6 +49,11 @@ def winner_from_goals(blue: Column, orange: Column) -> Column:
     ).otherwise(F.lit("orange"))
 
 
+def with_winner(replays: DataFrame) -> DataFrame:
+    """Documents with a ``winner`` column added ('blue', 'orange' or null); nothing else changes."""
+    return replays.withColumn("winner", winner_side())
+
+
 def match_winner(replays: DataFrame) -> DataFrame:
     """Goals per side, the winning side and the overtime flag of each match; takes documents
     or rows that already carry ``blue_goals`` and ``orange_goals``."""

@@ -32,7 +32,7 @@ from matchlens.operators.players import (
     player_arrays,
 )
 from matchlens.session import workspace
-from matchlens.sources.tables import read_replays, read_table, table_path, written
+from matchlens.sources.tables import read_replays, read_table, table_path, write_splits, written
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -131,7 +131,7 @@ class MatchData:
         as a table partitioned by split (written once per input)."""
         path = self.cache_dir(f"player-splits-{self.split_size}") + "/players"
         if not table_exists(self.spark, path):
-            written(player_splits(self.players, self.split_size), path, ["split"])
+            write_splits(player_splits(self.players, self.split_size), path)
         return self.spark.read.parquet(path)
 
     def split(self, name: str) -> DataFrame:

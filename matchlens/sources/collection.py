@@ -56,3 +56,20 @@ class ReplayCollection:
         cols = [F.col(f.name) for f in REPLAY.fields]
         (docs.select(*cols).write.mode("overwrite")
          .parquet(f"{self.appended_path}/{BATCH}={batch}"))
+
+
+def append_new_replays(incoming: DataFrame, collection: ReplayCollection, batch: int) -> DataFrame:
+    """Append parsed documents whose id is not yet stored, one per id (the first by ``created``,
+    then the whole document's hash); the stored copy always wins. Returns what was appended.
+
+    Written as the collection part ``batch``: running the same batch again replaces its own
+    part and, since the ids are then stored, a new batch with the same documents adds nothing.
+    """
+    from matchlens.operators.collection import dedupe_collection
+
+    cols = [f.name for f in REPLAY.fields]
+    fresh = incoming.where(F.col("id").isNotNull())
+    seen = collection.ids(except_batch=batch).join(fresh.select("id").distinct(), "id", "left_semi")
+    new = dedupe_collection(fresh.select(*cols).join(seen.distinct(), "id", "left_anti"), cols)
+    collection.append(new, batch)
+    return collection.appended().where(F.col(BATCH) == batch).drop(BATCH)

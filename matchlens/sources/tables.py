@@ -51,6 +51,11 @@ def write_json_documents(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def write_analysis(analysed: DataFrame, path: str) -> None:
+    """Write analysed match documents as JSON, one document per line."""
+    write_json_documents(analysed, path)
+
+
 def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and read it back, cutting the lineage behind it."""
     writer = df.write.mode("overwrite")

@@ -157,3 +157,19 @@ def test_stream_quarantine_counts_equal_batch(spark):
     want = rejected.groupBy("season", "playlist", "rank_id", "reason").count()
     got = counted.select("season", "playlist", "rank_id", "reason", F.col("n").alias("count"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_append_new_replays_is_idempotent(spark):
+    from builders import replay, replays_df
+
+    from matchlens.sources.collection import append_new_replays
+
+    m = MatchData(spark, data_dir(SMALL))
+    stored = m.replays.select("id").limit(1).collect()[0].id
+    # Made-up incoming documents: one already stored, one new twice.
+    incoming = replays_df(spark, [replay(stored), replay("new-1", created="2031-01-05T00:00:00Z"),
+                                  replay("new-1", created="2031-01-04T00:00:00Z", title="first")])
+    collection = ReplayCollection(spark, m.path("replays"), tempfile.mkdtemp(prefix="run-app-"))
+    added = append_new_replays(incoming, collection, 0).collect()
+    assert [(r.id, r.title) for r in added] == [("new-1", "first")]
+    assert append_new_replays(incoming, collection, 1).count() == 0

@@ -2,10 +2,10 @@
 
 ``MatchData`` reads the tables of a folder once per job and hands out the
 derived inputs most jobs start from: the deduplicated collection, the flat
-player table and its stratified splits. The splits are written once per
-input (keyed by a fingerprint of its files) under the workspace and read
-back, so later jobs share them and a lost executor never recomputes the
-whole sampling plan.
+player table and its stratified splits. The flat player table, the splits
+and the models are written once per input (keyed by a fingerprint of its
+files) and application under the workspace and read back, so later jobs
+share them and a lost executor never recomputes the whole plan behind them.
 """
 
 from __future__ import annotations
@@ -123,7 +123,10 @@ class MatchData:
         return h.hexdigest()[:16]
 
     def cache_dir(self, kind: str, *names: str) -> str:
-        return f"{workspace(self.spark)}/cache/{kind}-{self.fingerprint(*names)}"
+        """Folder of a derived table: per input fingerprint and per application, so jobs of
+        one application share it and no two applications ever write the same folder."""
+        app = self.spark.sparkContext.applicationId
+        return f"{workspace(self.spark)}/cache/{app}/{kind}-{self.fingerprint(*names)}"
 
     @cached_property
     def player_splits(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import catalog, collection, players
 from matchlens.plans.context import MatchData
-from matchlens.plans.sql import KEPT, RANKS, instant, with_ctes
+from matchlens.plans.sql import KEPT, PLAYERS, RANKS, instant, with_ctes
 from matchlens.session import new_run_dir
 from matchlens.sources.tables import written
 
@@ -132,3 +132,13 @@ DUPLICATE_REPLAYS_SQL = f"""
 SELECT id, count(*) AS n_copies, count(DISTINCT r) AS n_distinct, count(DISTINCT r) > 1 AS differs,
   min({instant('created')}) AS first_created, max({instant('created')}) AS last_created
 FROM replays r WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
+
+
+SEARCH_REPLAYS_SQL = with_ctes(KEPT, PLAYERS) + """,
+top AS (SELECT name FROM players WHERE name IS NOT NULL GROUP BY name
+        ORDER BY count(*) DESC, name LIMIT 1)
+SELECT id, playlist_id, season, min_rank.tier AS min_tier, max_rank.tier AS max_tier, date
+FROM kept
+WHERE playlist_id IN ('ranked-doubles', 'ranked-standard') AND season = 14
+  AND season_type = 'free2play' AND min_rank.tier >= 10 AND max_rank.tier <= 15
+  AND id IN (SELECT replay_id FROM players WHERE name = (SELECT name FROM top))"""

@@ -44,6 +44,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+# Small derived values (fingerprints, feature lists, loaded models) per application and
+# input, so the jobs of one application compute each of them once.
+_MEMO: dict = {}
+
+
+def memo(spark: SparkSession, key: tuple, make):
+    full = (spark.sparkContext.applicationId, *key)
+    if full not in _MEMO:
+        _MEMO[full] = make()
+    return _MEMO[full]
+
+
 class MatchData:
     def __init__(self, spark: SparkSession, data_dir: str, split_size: int = DEFAULT_SIZE):
         self.spark = spark
@@ -97,7 +109,7 @@ class MatchData:
         playlist prune whole folders) instead of re-unnesting documents.
         """
         path = self.cache_dir("players") + "/players"
-        if not table_exists(self.spark, path):
+        if not self._complete(path):
             written(self.unnest_players(context=PLAYER_CONTEXT), path, ["playlist_id"])
         flat = self.spark.read.parquet(path)
         self._player_columns = [c for c in flat.columns if c != "playlist_id"]
@@ -113,6 +125,10 @@ class MatchData:
 
     def fingerprint(self, *names: str) -> str:
         """Identity of the input files of the named tables, for caching derived tables."""
+        return memo(self.spark, ("fingerprint", self.data_dir, names),
+                    lambda: self._fingerprint(*names))
+
+    def _fingerprint(self, *names: str) -> str:
         h = hashlib.sha1()
         for name in names or ("replays",):
             files = sorted(self.table(name).inputFiles())
@@ -122,6 +138,17 @@ class MatchData:
             h.update(str(self.table(name).count()).encode())
         return h.hexdigest()[:16]
 
+    def _complete(self, path: str) -> bool:
+        done = memo(self.spark, ("complete",), set)
+        if path in done or table_exists(self.spark, path):
+            done.add(path)
+            return True
+        return False
+
+    def remember(self, key: str, make):
+        """A small value derived from this input, computed once per application."""
+        return memo(self.spark, (key, self.fingerprint(), self.split_size), make)
+
     def cache_dir(self, kind: str, *names: str) -> str:
         """Folder of a derived table: per input fingerprint and per application, so jobs of
         one application share it and no two applications ever write the same folder."""
@@ -133,7 +160,7 @@ class MatchData:
         """All player rows with a tier and playlist, labelled population / test / train,
         as a table partitioned by split (written once per input)."""
         path = self.cache_dir(f"player-splits-{self.split_size}") + "/players"
-        if not table_exists(self.spark, path):
+        if not self._complete(path):
             write_splits(player_splits(self.players, self.split_size), path)
         return self.spark.read.parquet(path)
 
@@ -156,10 +183,10 @@ class MatchData:
     def standin_features(self) -> dict[str, list[str]]:
         """Per modelled playlist: features whose null rate over all its rows is at most 2%."""
         rows = self.players.where(F.col("playlist_id").isin(RANKED_PLAYLISTS))
-        return kept_features(null_rates(rows))
+        return self.remember("standin-features", lambda: kept_features(null_rates(rows)))
 
     @cached_property
     def manifest(self) -> dict[str, list[str]]:
         """Per modelled playlist with train rows: ordered model features (train null rates)."""
         rows = self.train.where(F.col("playlist_id").isin(RANKED_PLAYLISTS))
-        return kept_features(null_rates(rows))
+        return self.remember("manifest", lambda: kept_features(null_rates(rows)))

@@ -68,11 +68,15 @@ def fit_models(m: MatchData) -> tuple[dict, DataFrame]:
 def trained_models(m: MatchData) -> tuple[dict, DataFrame]:
     """Models and training report, fitted once per input and reloaded afterwards."""
     path = m.cache_dir(f"models-{m.split_size}")
-    if table_exists(m.spark, f"{path}/report"):
-        return tier_model.load_models(m.spark, path), m.spark.read.parquet(f"{path}/report")
-    models, report = fit_models(m)
-    tier_model.save_models(m.spark, models, path)
-    report.coalesce(1).write.mode("overwrite").parquet(f"{path}/report")
+
+    def build():
+        if not table_exists(m.spark, f"{path}/report"):
+            models, report = fit_models(m)
+            tier_model.save_models(m.spark, models, path)
+            report.coalesce(1).write.mode("overwrite").parquet(f"{path}/report")
+        return tier_model.load_models(m.spark, path)
+
+    models = m.remember("models", build)
     return models, m.spark.read.parquet(f"{path}/report")
 
 

@@ -59,6 +59,23 @@ def kept_features(
     }
 
 
+def feature_lists(
+    rates: DataFrame, max_null_rate: float = MAX_NULL_RATE, playlists=RANKED_PLAYLISTS
+) -> DataFrame:
+    """``(playlist_id, features, n_features)``: the context features, then the statistics
+    kept by ``max_null_rate`` in schema order, as one aggregation over the null rates."""
+    position = F.array_position(F.array(*[F.lit(c) for c in STAT_COLUMNS]), F.col("feature"))
+    kept = F.when(F.col("null_rate") <= max_null_rate, F.struct(position.alias("pos"), "feature"))
+    stats = F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["feature"])
+    context = F.array(*[F.lit(c) for c in CONTEXT_FEATURES])
+    return (
+        rates.where(F.col("playlist_id").isin(playlists))
+        .groupBy("playlist_id")
+        .agg(F.concat(context, stats).alias("features"))
+        .withColumn("n_features", F.size("features"))
+    )
+
+
 def missing_count(features: dict[str, list[str]]) -> Column:
     """Number of the row's playlist features that are null; null for other playlists."""
     out = None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import percentiles, reports, sampling
 
-from matchlens.operators.scoring import MAX_NULL_RATE, null_rates
+from matchlens.operators.scoring import MAX_NULL_RATE, feature_lists, null_rates
 from matchlens.plans.context import MatchData
 from matchlens.plans.sql import KEPT, PLAYERS, SPLITS, instant, with_ctes
 from matchlens.schema import NUMERIC_STAT_COLUMNS, STAT_COLUMNS
@@ -179,9 +179,8 @@ def feature_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered model features of each modelled playlist that has train rows."""
-    manifest = MatchData(spark, data_dir).manifest
-    rows = [(p, f, len(f)) for p, f in manifest.items()]
-    return spark.createDataFrame(rows, "playlist_id string, features array<string>, n_features int")
+    m = MatchData(spark, data_dir)
+    return feature_lists(null_rates(m.train, STAT_COLUMNS))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

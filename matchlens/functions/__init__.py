@@ -7,3 +7,5 @@ from matchlens.functions.columns import (
     round_half_even,
     seeded_md5,
 )
+
+__all__ = ["iso_instant", "nan_to_null", "rank_name", "round_half_even", "seeded_md5"]

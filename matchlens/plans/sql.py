@@ -1,6 +1,6 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the jobs' reference queries.
+"""Expected-result SQL fragments (DuckDB dialect) shared by the jobs' SQL checks.
 
-Each job's reference query states in plain SQL what the job returns, over
+Each job's expected-result query states in plain SQL what the job returns, over
 views named like the tables (``replays``, ``replay_feed``, ...). The tests run
 them in DuckDB and compare with the Spark result.
 """

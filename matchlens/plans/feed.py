@@ -37,9 +37,13 @@ WHERE status_code <> 200 OR body IS NULL OR regexp_matches(body, '^\\s*$')
 
 
 def collect_into(collection: ReplayCollection, feed_rows: DataFrame, batch: int) -> DataFrame:
-    """Append the feed's new documents to ``collection`` as part ``batch`` and return the
-    report of appended ids (computed once, before the append changes the collection)."""
+    """Append the feed's new documents to ``collection`` as part ``batch``, keep its rejected
+    fetches in the collection's quarantine with their reason, and return the report of
+    appended ids (computed once, before the append changes the collection)."""
     classified = feed.classify_fetches(feed_rows)
+    feed.quarantine(classified).write.mode("overwrite").parquet(
+        f"{collection.folder}/quarantine/batch={batch}"
+    )
     appended = feed.new_documents(feed.candidates(classified), collection.ids(except_batch=batch))
     report_path = f"{collection.folder}/reports/batch={batch}"
     report = written(appended, report_path)

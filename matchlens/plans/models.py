@@ -15,6 +15,8 @@ from matchlens.operators.scoring import analyse
 from matchlens.plans.context import MatchData, table_exists
 from matchlens.plans.scoring import write_documents
 from matchlens.schema import RANKED_PLAYLISTS
+from matchlens.session import new_run_dir
+from matchlens.sources.tables import written
 
 HOLDOUT = 0.25
 
@@ -144,7 +146,14 @@ def _test_analysis(m: MatchData, keep_all: bool = False) -> DataFrame:
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test players by actual and predicted tier per playlist, from one analysis per match."""
     m = MatchData(spark, data_dir)
-    return reports.tier_confusion(_test_analysis(m))
+    analysed = _test_analysis(m).persist()
+    run = new_run_dir(spark, "evaluate_models")
+    reports.tag_frequency(analysed, ["playlist_id"]).write.mode("overwrite").parquet(
+        run + "/tag_frequency"
+    )
+    confusion = written(reports.tier_confusion(analysed), run + "/tier_confusion")
+    analysed.unpersist()
+    return confusion
 
 
 def evaluate_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

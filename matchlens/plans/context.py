@@ -109,12 +109,15 @@ class MatchData:
         playlist prune whole folders) instead of re-unnesting documents.
         """
         path = self.cache_dir("players") + "/players"
-        if not self._complete(path):
-            written(self.unnest_players(context=PLAYER_CONTEXT), path, ["playlist_id"])
-        flat = self.spark.read.parquet(path)
-        self._player_columns = [c for c in flat.columns if c != "playlist_id"]
-        cols = self._player_columns
-        return flat.select(*cols[:6], "playlist_id", *cols[6:])
+
+        def load() -> DataFrame:
+            if not self._complete(path):
+                written(self.unnest_players(context=PLAYER_CONTEXT), path, ["playlist_id"])
+            flat = self.spark.read.parquet(path)
+            cols = [c for c in flat.columns if c != "playlist_id"]
+            return flat.select(*cols[:6], "playlist_id", *cols[6:])
+
+        return memo(self.spark, ("table", path), load)
 
     def players_with(self, stats: list[str] | None = None, context: list[str] | None = None):
         """Player rows with only the given statistics (and context columns)."""
@@ -160,9 +163,13 @@ class MatchData:
         """All player rows with a tier and playlist, labelled population / test / train,
         as a table partitioned by split (written once per input)."""
         path = self.cache_dir(f"player-splits-{self.split_size}") + "/players"
-        if not self._complete(path):
-            write_splits(player_splits(self.players, self.split_size), path)
-        return self.spark.read.parquet(path)
+
+        def load() -> DataFrame:
+            if not self._complete(path):
+                write_splits(player_splits(self.players, self.split_size), path)
+            return self.spark.read.parquet(path)
+
+        return memo(self.spark, ("table", path), load)
 
     def split(self, name: str) -> DataFrame:
         return self.player_splits.where(F.col("split") == name)

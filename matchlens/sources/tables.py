@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.schema import REPLAY
 
 
-def read_replays(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """All stored match documents. ``fmt`` is ``parquet`` or ``json`` (one document per line)."""
+def read_replays(
+    spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False
+) -> DataFrame:
+    """All stored match documents. ``fmt`` is ``parquet`` or ``json``: one document per line,
+    or with ``multi_line`` one (pretty-printed) document per file."""
     reader = spark.read.schema(REPLAY)
     if fmt == "json":
-        return reader.json(path)
+        return reader.option("multiLine", multi_line).json(path)
     return reader.format(fmt).load(path)
 
 

@@ -173,3 +173,23 @@ def test_append_new_replays_is_idempotent(spark):
     added = append_new_replays(incoming, collection, 0).collect()
     assert [(r.id, r.title) for r in added] == [("new-1", "first")]
     assert append_new_replays(incoming, collection, 1).count() == 0
+
+
+def test_document_landing_stream_adds_each_id_once(spark):
+    from builders import replay, replays_df
+
+    from matchlens.streaming.ingest import ingest_documents
+
+    m = MatchData(spark, data_dir(SMALL))
+    stored = m.replays.select("id").limit(1).collect()[0].id
+    landing = tempfile.mkdtemp(prefix="run-landing-docs-")
+    run = tempfile.mkdtemp(prefix="run-docs-stream-")
+    collection = ReplayCollection(spark, m.path("replays"), run + "/collection")
+    before = collection.ids().distinct().count()
+    # Made-up documents arriving in two drops, with repeats across and within drops.
+    drops = [[replay("a"), replay("b"), replay("a"), replay(stored)], [replay("b"), replay("c")]]
+    for i, docs in enumerate(drops):
+        replays_df(spark, docs).coalesce(1).write.json(f"{landing}/drop{i}")
+        ingest_documents(spark, f"{landing}/drop*", collection, run + "/checkpoint")
+    assert collection.ids().distinct().count() == before + 3
+    assert collection.ids().count() == m.replays.where(F.col("id").isNotNull()).count() + 3

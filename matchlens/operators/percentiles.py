@@ -47,9 +47,10 @@ def cohort_arrays(peers: DataFrame, metrics: list[str], cohort: list[str] = COHO
 
 
 def _pct_from_array(arr: Column, v: Column) -> Column:
-    """Percentile of ``v`` against the sorted values ``arr`` with native array functions:
-    ``v``'s first position once inserted in order gives ``lt``; removing it gives ``eq``."""
-    lt = F.array_position(F.array_sort(F.concat(arr, F.array(v))), v) - 1
+    """Percentile of ``v`` against the peer values ``arr``: one filter pass counts ``lt``;
+    removing ``v`` (a native array function) gives ``eq``. Measured faster than placing
+    ``v`` by sorting the cohort's values for every player."""
+    lt = F.size(F.filter(arr, lambda x: x < v))
     eq = F.size(arr) - F.size(F.array_remove(arr, v))
     return _formula(lt, eq, F.size(arr), v)
 

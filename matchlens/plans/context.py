@@ -11,6 +11,7 @@ share them and a lost executor never recomputes the whole plan behind them.
 from __future__ import annotations
 
 import hashlib
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +48,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 # Small derived values (fingerprints, feature lists, loaded models) per application and
 # input, so the jobs of one application compute each of them once.
 _MEMO: dict = {}
+# Builds run one at a time, so jobs started from several threads never write the same
+# cached table together; re-entrant because one build may need another (players → splits).
+_BUILD = threading.RLock()
 
 
 def memo(spark: SparkSession, key: tuple, make):
     full = (spark.sparkContext.applicationId, *key)
     if full not in _MEMO:
-        _MEMO[full] = make()
+        with _BUILD:
+            if full not in _MEMO:
+                _MEMO[full] = make()
     return _MEMO[full]
 
 

@@ -159,10 +159,13 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag frequency among the analysed test players per playlist."""
     m = MatchData(spark, data_dir)
-    tags = reports.tag_frequency(_test_analysis(m), ["playlist_id"]).drop("n_replays")
-    matches = _test_analysis(m, keep_all=True).groupBy("playlist_id").agg(
-        F.count_distinct("replay_id").alias("n_replays")
-    )
+    run = new_run_dir(spark, "evaluate_tag_frequency")
+    analysed = written(_test_analysis(m, keep_all=True).select(
+        "replay_id", "slot", "playlist_id", "scorable", "tags"), run + "/analysed")
+    test_rows = analysed.join(m.test.select("replay_id", "slot"), ["replay_id", "slot"],
+                              "left_semi").where(F.col("scorable"))
+    tags = reports.tag_frequency(test_rows, ["playlist_id"]).drop("n_replays")
+    matches = analysed.groupBy("playlist_id").agg(F.count_distinct("replay_id").alias("n_replays"))
     return tags.join(matches, "playlist_id").select(
         "playlist_id", "tag", "n", "share", "n_replays", "n_players"
     )

@@ -22,18 +22,17 @@ def quarantine_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("fetch_id", "fetched_at", "status_code", "reason")
 
 
-QUARANTINE_FETCHES_SQL = """
-SELECT fetch_id, fetched_at, status_code,
+REJECT_REASON_SQL = """
   CASE WHEN status_code <> 200 THEN 'http_error'
        WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'no_body'
        WHEN NOT coalesce(json_valid(body), false) OR json_type(body::JSON) <> 'OBJECT' THEN 'unparseable'
        WHEN json_type(body::JSON -> 'id') IS DISTINCT FROM 'VARCHAR'
-         OR regexp_matches(body::JSON ->> 'id', '^\\s*$') THEN 'no_id' END AS reason
-FROM replay_feed
-WHERE status_code <> 200 OR body IS NULL OR regexp_matches(body, '^\\s*$')
-  OR NOT coalesce(json_valid(body), false) OR json_type(body::JSON) <> 'OBJECT'
-  OR json_type(body::JSON -> 'id') IS DISTINCT FROM 'VARCHAR'
-  OR regexp_matches(body::JSON ->> 'id', '^\\s*$')"""
+         OR regexp_matches(body::JSON ->> 'id', '^\\s*$') THEN 'no_id' END"""
+
+QUARANTINE_FETCHES_SQL = f"""
+SELECT * FROM (SELECT fetch_id, fetched_at, status_code, {REJECT_REASON_SQL} AS reason
+               FROM replay_feed)
+WHERE reason IS NOT NULL"""
 
 
 def collect_into(collection: ReplayCollection, feed_rows: DataFrame, batch: int) -> DataFrame:

@@ -86,3 +86,20 @@ def test_harvest_progress_counts(spark):
         stored = kept.where((F.col("season") == r.season) & (F.col("playlist_id") == r.playlist_id)
                             & (F.col("min_rank.tier") == r.tier)).count()
         assert r.stored_before == stored and r.total == r.appended + stored
+
+
+def test_approx_peer_percentiles_job_within_tolerance(spark):
+    keys = ["replay_id", "slot"]
+    exact = players.peer_percentiles(spark, data_dir(FOLDER))
+    approx = players.approx_peer_percentiles(spark, data_dir(FOLDER))
+    names = ["pct_goals", "pct_saves", "pct_assists"]
+    joined = exact.join(approx.select(*keys, "n_peers", *[F.col(n).alias(f"a_{n}") for n in names])
+                        .withColumnRenamed("n_peers", "a_n"), keys, "full")
+    rows = joined.collect()
+    assert len(rows) == exact.count() == approx.count()
+    for r in rows:
+        assert r.n_peers == r.a_n
+        for n in names:
+            assert (r[n] is None) == (r[f"a_{n}"] is None)
+            if r[n] is not None:
+                assert abs(r[n] - r[f"a_{n}"]) <= 0.01

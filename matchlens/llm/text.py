@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+#: Bytes whose words are hashed at once, at eight times their size in memory.
+HASHED_BYTES = 1 << 20
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _BASE = 0x9E3779B97F4A7C15
@@ -107,7 +109,12 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     begins[edge] = inside[edge]
     ends[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = SpanHasher(data.astype(np.uint64) + np.uint64(1))(start, end)
+    hashes = np.zeros(len(start), np.uint64)
+    cuts = np.searchsorted(start, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES))
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            part = data[start[a] : end[b - 1]].astype(np.uint64) + np.uint64(1)
+            hashes[a:b] = SpanHasher(part)(start[a:b] - start[a], end[a:b] - start[a])
     return Words(hashes, start, end, np.searchsorted(start, offsets), data)
 
 
@@ -117,3 +124,22 @@ def windows(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
     at = at[text[at] == text[at + length - 1]] if len(at) else at
     return SpanHasher(found.hashes)(at, at + length), at
+
+
+def join_kept(found: Words, offsets: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by single spaces."""
+    change = np.zeros(len(found.data) + 1, np.int8)
+    data = found.data.copy()
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(found.first))
+    at = np.flatnonzero(kept)
+    # All but the last kept word of a text also keep the white space byte behind them, as a space.
+    more = np.zeros(len(at), bool)
+    more[:-1] = text[at[1:]] == text[at[:-1]]
+    end = found.end[at]
+    data[end[more]] = 32
+    change[found.start[at]] += 1
+    np.subtract.at(change, end + more, 1)
+    inside = np.cumsum(change[:-1], dtype=np.int8).view(bool)
+    sizes = np.concatenate([[0], np.cumsum(inside)])[offsets].astype(np.int64)
+    buffers = [None, pa.py_buffer(sizes), pa.py_buffer(data[inside])]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())

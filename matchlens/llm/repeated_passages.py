@@ -24,26 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.llm.lookup import GROUP_BYTES, bits, block_cuts, in_groups, pack, unpack
 from matchlens.llm.text import join_kept, raw_bytes, windows, words
 
 WINDOW = 13
-#: Text bytes of a group of documents, and runs of words in a block of the index.
-GROUP_BYTES = 4 << 20
+#: Runs of words in a block of the index.
 BLOCK_RUNS = 4 << 20
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Sorted numbers as differences, byte by byte, so that the leading zeros compress."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
-
-
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind)
-    return np.cumsum(steps.reshape(-1), dtype=kind)
-
-
 def _runs(texts: pa.Array, ids: np.ndarray, length: int):
     """The words of a group; where each run begins; its number among the distinct runs; their
     hashes in order; and the position of the first document of each in the sorted ids."""
@@ -67,16 +55,14 @@ def _questions(docs: pa.Table, blocks: int, length: int) -> pa.Table:
     """What a group asks each block of the index: its distinct runs and their first documents."""
     texts, ids = _columns(docs)
     _, _, _, distinct, first, _ = _runs(texts, ids, length)
-    block = (distinct >> np.uint64(32)).astype(np.int64) * blocks >> 32
-    cuts = np.searchsorted(block, np.arange(blocks + 1))
-    held = [(b, cuts[b], cuts[b + 1]) for b in range(blocks) if cuts[b] < cuts[b + 1]]
-    known = _pack(np.unique(ids))
+    held = block_cuts(distinct, blocks)
+    known = pack(np.unique(ids))
     return pa.table(
         {
             "block": pa.array([b for b, _, _ in held], pa.int32()),
             "group_id": pa.array([docs.column("group_id")[0].as_py()] * len(held), pa.int64()),
             "ids": pa.array([known] * len(held), pa.binary()),
-            "runs": pa.array([_pack(distinct[i:j]) for _, i, j in held], pa.binary()),
+            "runs": pa.array([pack(distinct[i:j]) for _, i, j in held], pa.binary()),
             "first": pa.array([first[i:j].reshape(-1, 1).view(np.uint8).T.tobytes() for _, i, j in held], pa.binary()),
         }
     )
@@ -86,8 +72,8 @@ def _answers(asked: pa.Table) -> pa.Table:
     """For every run asked about, one bit: does a document before the group's first one hold it?"""
     runs, first = [], []
     for row in range(asked.num_rows):
-        ids = _unpack(asked.column("ids")[row].as_py(), np.int64)
-        runs.append(_unpack(asked.column("runs")[row].as_py(), np.uint64))
+        ids = unpack(asked.column("ids")[row].as_py(), np.int64)
+        runs.append(unpack(asked.column("runs")[row].as_py(), np.uint64))
         place = np.frombuffer(asked.column("first")[row].as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)
         first.append(ids[place.reshape(-1)])
     every, document = np.concatenate(runs), np.concatenate(first)
@@ -97,20 +83,16 @@ def _answers(asked: pa.Table) -> pa.Table:
     seen = np.empty(len(every), bool)
     seen[order] = np.repeat(earliest, np.diff(start, append=len(order))) < document[order]
     cuts = np.cumsum([len(r) for r in runs])[:-1]
-    bits = [np.packbits(part).tobytes() for part in np.split(seen, cuts)]
+    packed = [np.packbits(part).tobytes() for part in np.split(seen, cuts)]
     sizes = pa.array([len(r) for r in runs], pa.int64())
-    return pa.table({"group_id": asked.column("group_id"), "block": asked.column("block"), "n": sizes, "bits": bits})
+    return pa.table({"group_id": asked.column("group_id"), "block": asked.column("block"), "n": sizes, "bits": packed})
 
 
 def _parse(docs: pa.Table, answers: pa.Table, length: int) -> pa.Table:
     """Cut the factors out of every document of a group."""
     texts, ids = _columns(docs)
     found, at, number, distinct, first, place = _runs(texts, ids, length)
-    seen = np.zeros(len(distinct), bool)
-    begin = 0
-    for row in answers.sort_by("block").to_pylist():
-        seen[begin : begin + row["n"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=row["n"])
-        begin += row["n"]
+    seen = bits(answers.to_pylist(), len(distinct))
     known = at[seen[number] | (first[number] < place)]
     # Words inside at least one known run: a factor with all runs that overlap its ends.
     depth = np.zeros(len(found.hashes) + 1, np.int32)
@@ -143,14 +125,8 @@ def remove_repeated_passages(
     with the same doc_id do not count as earlier than each other; a null
     doc_id counts as the last. Other columns are left out.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = math.ceil(total / group_bytes) or 1
+    grouped, total = in_groups(docs, group_bytes)
     blocks = math.ceil(total / 6 / block_runs) or 1
-    grouped = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group_id"),
-        F.col("doc_id").cast("long"),
-        "text",
-    )
     asked = grouped.groupBy("group_id").applyInArrow(
         lambda table: _questions(table, blocks, length),
         "block int, group_id long, ids binary, runs binary, first binary",
@@ -160,7 +136,7 @@ def remove_repeated_passages(
         grouped.groupBy("group_id")
         .cogroup(answers.groupBy("group_id"))
         .applyInArrow(
-            lambda table, bits: _parse(table, bits, length), "doc_id long, n_words long, n_removed long, text string"
+            lambda table, known: _parse(table, known, length), "doc_id long, n_words long, n_removed long, text string"
         )
     )
 

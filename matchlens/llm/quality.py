@@ -22,7 +22,7 @@ from matchlens.llm.labelled import held_out, training_sample
 from matchlens.llm.text import all_chunks, raw_bytes, words
 
 #: Labelled texts to compare with, at 4 * DIMENSIONS bytes each.
-SAMPLE = 4000
+SAMPLE = 2000
 DIMENSIONS = 32
 NEIGHBOURS = 25
 _CLASSES = 16
@@ -80,7 +80,7 @@ class LatentVote(NamedTuple):
         near = _unit(_scaled(term_counts(texts), self.weight) @ self.axes) @ self.vectors.T
         k = min(NEIGHBOURS, near.shape[1])
         place = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        vote = np.maximum(np.take_along_axis(near, place, axis=1), 1e-6) ** 8
+        vote = np.maximum(np.take_along_axis(near, place, axis=1), 0.01) ** 8
         return np.minimum((vote * self.labels[place]).sum(axis=1) / vote.sum(axis=1), 1)
 
 

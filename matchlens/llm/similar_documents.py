@@ -270,5 +270,10 @@ def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
 
     Of rows with the same doc_id and group all stay.
     """
-    kept = group_similar(docs, length, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept.distinct(), docs["doc_id"].cast("long").eqNullSafe(F.col("_kept")), "left_semi")
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "dropped")
+    first = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first")
+    found = group_similar(docs, length, percent).groupBy(F.col("doc_id").alias("_dropped")).agg(first)
+    found.where("not first").select("_dropped").write.parquet(path)
+    # Read from files, so Spark knows its size when it chooses how to join the texts with it.
+    dropped = spark.read.parquet(path)
+    return docs.join(dropped, docs["doc_id"].cast("long").eqNullSafe(F.col("_dropped")), "left_anti")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.labelled import held_out, training_sample
 from matchlens.llm.text import Words, all_chunks, mix, words
+from matchlens.session import new_run_dir
 
 #: Labelled texts to learn from, words in a window and between the starts of two windows.
 SAMPLE = 2500
@@ -259,5 +260,9 @@ def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> Data
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """docs without the rows whose doc_id has a text that scores threshold or more."""
-    toxic = score_toxicity(docs, labels).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic"))
-    return docs.join(toxic.distinct(), docs["doc_id"].cast("long").eqNullSafe(F.col("_toxic")), "left_anti")
+    path = new_run_dir(docs.sparkSession, "toxic")
+    toxic = score_toxicity(docs, labels).where(F.col("score") >= threshold)
+    toxic.select(F.col("doc_id").alias("_toxic")).write.parquet(path)
+    # Read from files, so Spark knows its size when it chooses how to join the texts with it.
+    toxic = docs.sparkSession.read.parquet(path)
+    return docs.join(toxic, docs["doc_id"].cast("long").eqNullSafe(F.col("_toxic")), "left_anti")

@@ -16,6 +16,7 @@ can still reach the bound.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.components import components
 from matchlens.llm.lookup import GROUP_BYTES, bits, block_cuts, in_groups, pack, unpack
-from matchlens.llm.text import SpanHasher, mix, windows, words
+from matchlens.llm.text import SpanHasher, all_chunks, mix, windows, words
 from matchlens.session import new_run_dir
 
 #: Keys in a block of the index, documents in a block of the product, and n-grams counted at once.
 BLOCK_KEYS = 4 << 20
 BLOCK_DOCS = 500
 BLOCK_GRAMS = 4096
+#: Rows that common n-grams are looked for in, and in how many of them such an n-gram occurs.
+SAMPLE_DOCS = 2000
+COMMON = 6
 #: Candidates up to this number are broadcast, at 24 bytes each; more are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 _LAST = (1 << 63) - 1
@@ -63,12 +67,17 @@ def _size_classes(most: int) -> np.ndarray:
     return np.array(edges)
 
 
-def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Key of every part of every set, and the set it belongs to.
+def part_keys(
+    hashes: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the parts of every set, and the set each belongs to.
 
     A set is dealt into parts once for its own size class and once for each
-    larger class that a partner can be in.
+    larger class that a partner can be in. Parts of nothing but common
+    n-grams are equal in many unrelated sets, so a set leaves them out if it
+    has more other parts than may differ: one of those is then equal too.
     """
+    rare = ~np.isin(hashes, common)
     n = np.diff(first)
     edges = _size_classes(int(n.max(initial=0)) * 100 // percent)
     own = np.searchsorted(edges, n, "right") - 1
@@ -79,17 +88,21 @@ def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
         held = np.flatnonzero((own <= c) & (c <= top) & (n > 0))
         if not differ or not len(held):
             continue
-        parts = differ + 2
+        parts = differ * 5 // 4 + 2
         owner = np.repeat(held, n[held])
-        grams = hashes[np.repeat(first[held] - np.cumsum(n[held]) + n[held], n[held]) + np.arange(len(owner))]
+        at = np.repeat(first[held] - np.cumsum(n[held]) + n[held], n[held]) + np.arange(len(owner))
+        grams = hashes[at]
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         start = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(part.astype(np.int64), prepend=-1))
         salt = mix(np.uint64(c << 32) + part[start] + np.uint64(1))
-        keys.append(mix(np.add.reduceat(mix(grams), start) + salt))
-        owners.append(owner[start])
-        # One part more than needed is dealt, so an empty one is no loss; several may be all that is equal.
+        special = np.logical_or.reduceat(rare[at], start)
+        enough = np.bincount(owner[start][special], minlength=len(n)) > differ
+        used = special | ~enough[owner[start]]
+        keys.append(mix(np.add.reduceat(mix(grams), start) + salt)[used])
+        owners.append(owner[start][used])
+        # Where even the filled parts are too few, empty ones may be all that is equal.
         filled = np.bincount(owner[start], minlength=len(n))
-        for i in np.flatnonzero((filled > 0) & (filled < parts - 1)):
+        for i in np.flatnonzero((filled > 0) & (filled <= differ)):
             empty = np.setdiff1d(np.arange(parts), part[start][owner[start] == i])
             keys.append(mix(mix(np.uint64(c << 32) + empty.astype(np.uint64) + np.uint64(1))))
             owners.append(np.full(len(empty), i))
@@ -104,15 +117,34 @@ def _set_hash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
-def _keyed(docs: pa.Table, length: int, percent: int):
+def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
+    """Hashes of n-grams that occur in many texts of a sample of about SAMPLE_DOCS rows.
+
+    They only make the search for candidates faster; results do not depend on them.
+    """
+    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in all_chunks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingle_sets(batch.column("text"), length)[0].view(np.int64))], names=["gram"]
+            )
+
+    drawn = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 20)) < int(share * (1 << 20))
+    held = docs.where(drawn).select("text").mapInArrow(grams, "gram long").groupBy("gram").count()
+    found = held.where(F.col("count") >= COMMON).select("gram").toArrow()
+    return np.sort(found.column("gram").to_numpy().view(np.uint64))
+
+
+def _keyed(docs: pa.Table, length: int, percent: int, common: np.ndarray):
     hashes, first = shingle_sets(docs.column("text").combine_chunks(), length)
-    keys, owner = part_keys(hashes, first, percent)
+    keys, owner = part_keys(hashes, first, percent, common)
     distinct, number = np.unique(keys, return_inverse=True)
     return first, _set_hash(hashes, first), distinct, number, owner
 
 
-def _questions(docs: pa.Table, blocks: int, length: int, percent: int) -> pa.Table:
-    distinct = _keyed(docs, length, percent)[2]
+def _questions(docs: pa.Table, blocks: int, length: int, percent: int, common: np.ndarray) -> pa.Table:
+    distinct = _keyed(docs, length, percent, common)[2]
     held = block_cuts(distinct, blocks)
     return pa.table(
         {
@@ -138,9 +170,11 @@ def _answers(asked: pa.Table) -> pa.Table:
     )
 
 
-def _shared_keys(docs: pa.Table, answers: pa.Table, length: int, percent: int) -> pa.Table:
+def _shared_keys(
+    docs: pa.Table, answers: pa.Table, length: int, percent: int, common: np.ndarray
+) -> pa.Table:
     """Size and hash of each document's set, and those of its keys that other sets have too."""
-    first, node, distinct, number, owner = _keyed(docs, length, percent)
+    first, node, distinct, number, owner = _keyed(docs, length, percent, common)
     low, high = np.full(len(distinct), _LAST), np.full(len(distinct), -_LAST)
     np.minimum.at(low, number, node[owner])
     np.maximum.at(high, number, node[owner])
@@ -213,16 +247,17 @@ def group_similar(
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "similar")
     grouped, total = in_groups(docs, group_bytes)
     blocks = math.ceil(total / 20 / block_keys) or 1
+    common = spark.sparkContext.broadcast(common_shingles(docs, length))
     answers = (
         grouped.groupBy("group_id")
         .applyInArrow(
-            lambda t: _questions(t, blocks, length, percent), "block int, group_id long, keys binary"
+            lambda t: _questions(t, blocks, length, percent, common.value), "block int, group_id long, keys binary"
         )
         .groupBy("block")
         .applyInArrow(_answers, "group_id long, block int, n long, bits binary")
     )
     grouped.groupBy("group_id").cogroup(answers.groupBy("group_id")).applyInArrow(
-        lambda t, known: _shared_keys(t, known, length, percent),
+        lambda t, known: _shared_keys(t, known, length, percent, common.value),
         "doc_id long, n_shingles long, node long, keys array<long>",
     ).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")

@@ -29,7 +29,7 @@ from matchlens.llm.text import SpanHasher, all_chunks, mix, windows, words
 from matchlens.session import new_run_dir
 
 #: Keys in a block of the index, documents in a block of the product, and n-grams counted at once.
-BLOCK_KEYS = 4 << 20
+BLOCK_KEYS = 1 << 20
 BLOCK_DOCS = 500
 BLOCK_GRAMS = 4096
 #: Rows that common n-grams are looked for in, and in how many of them such an n-gram occurs.

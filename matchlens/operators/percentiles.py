@@ -88,7 +88,8 @@ def _long_ranks(probes, peers, metrics, cohort, keys) -> DataFrame:
             F.col("value").isNotNull()
         )
 
-    peer_counts = long(peers, False).groupBy(*cohort, "metric", "value").agg(
+    # As in a join on the cohort, peers without a full cohort are nobody's peers.
+    peer_counts = long(peers.dropna(subset=cohort), False).groupBy(*cohort, "metric", "value").agg(
         F.count(F.lit(1)).alias("w")
     )
     probe_long = long(probes, True)
@@ -104,9 +105,10 @@ def _long_ranks(probes, peers, metrics, cohort, keys) -> DataFrame:
         "n", F.sum("eq").over(part)
     )
     # A probe whose cohort has no peers joins no histogram row with n > 0: n is 0, pct 1.0.
-    return probe_long.join(hist, [*cohort, "metric", "value"]).select(
-        *keys, "metric", "value", F.col("n").cast("bigint").alias("n"),
-        _formula(F.col("lt"), F.col("eq"), F.col("n"), F.col("value")).alias("pct"),
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"h.{c}")) for c in [*cohort, "metric", "value"]]
+    return probe_long.alias("p").join(hist.alias("h"), same).select(
+        *[F.col(f"p.{k}") for k in keys], "p.metric", "p.value", F.col("n").cast("bigint").alias("n"),
+        _formula(F.col("lt"), F.col("eq"), F.col("n"), F.col("p.value")).alias("pct"),
     )
 
 

@@ -67,6 +67,7 @@ class MatchData:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.split_size = split_size
+        self._fingerprints: dict[tuple[str, ...], str] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
@@ -110,15 +111,15 @@ class MatchData:
     def players(self) -> DataFrame:
         """Flat player rows of the deduplicated collection, all statistics and the season.
 
-        Written once per input as Parquet partitioned by playlist and read
-        back: later plans start from a flat, column-pruned scan (filters on
-        playlist prune whole folders) instead of re-unnesting documents.
+        Written once per input as Parquet and read back: later plans start
+        from a flat, column-pruned scan instead of re-unnesting documents. The
+        playlist stays a column, as folder names would change empty texts.
         """
         path = self.cache_dir("players") + "/players"
 
         def load() -> DataFrame:
             if not self._complete(path):
-                written(self.unnest_players(context=PLAYER_CONTEXT), path, ["playlist_id"])
+                written(self.unnest_players(context=PLAYER_CONTEXT), path)
             flat = self.spark.read.parquet(path)
             cols = [c for c in flat.columns if c != "playlist_id"]
             return flat.select(*cols[:6], "playlist_id", *cols[6:])
@@ -133,19 +134,16 @@ class MatchData:
                                    *(context or []))
 
     def fingerprint(self, *names: str) -> str:
-        """Identity of the input files of the named tables, for caching derived tables."""
-        return memo(self.spark, ("fingerprint", self.data_dir, names),
-                    lambda: self._fingerprint(*names))
-
-    def _fingerprint(self, *names: str) -> str:
-        h = hashlib.sha1()
-        for name in names or ("replays",):
-            files = sorted(self.table(name).inputFiles())
-            h.update(name.encode())
-            for f in files:
-                h.update(f.encode())
-            h.update(str(self.table(name).count()).encode())
-        return h.hexdigest()[:16]
+        """Identity of the files of the named tables (path, length and modification time), for
+        caching derived tables; taken once per job, so a replaced table is noticed by the next."""
+        if names not in self._fingerprints:
+            h = hashlib.sha1()
+            for name in names or ("replays",):
+                files = self.spark.read.format("binaryFile").load(self.path(name))
+                rows = files.select("path", "length", "modificationTime").collect()
+                h.update(repr([name, *sorted(map(tuple, rows))]).encode())
+            self._fingerprints[names] = h.hexdigest()[:16]
+        return self._fingerprints[names]
 
     def _complete(self, path: str) -> bool:
         done = memo(self.spark, ("complete",), set)

@@ -56,7 +56,9 @@ def fit_models(m: MatchData) -> tuple[dict, DataFrame]:
     threads so the cluster runs them side by side.
     """
     spark = m.spark
-    train = _gated(m, m.train.where(F.col("playlist_id").isin(RANKED_PLAYLISTS)))
+    # Only real ranks are learned, so predictions stay within them; 0 means unranked.
+    ranked = F.col("playlist_id").isin(RANKED_PLAYLISTS) & F.col("tier").between(1, 22)
+    train = _gated(m, m.train.where(ranked))
     cut = fraction_cut(train, ["playlist_id"], ["replay_id", "slot"], HOLDOUT).cache()
     manifest = m.manifest
     with ThreadPoolExecutor(max_workers=max(1, len(manifest))) as pool:

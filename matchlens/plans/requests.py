@@ -10,42 +10,40 @@ from matchlens.plans.models import analysis_columns, model_analysis
 from matchlens.plans.sql import KEPT, PLAYERS, instant, with_ctes
 
 
-def _inputs(m: MatchData):
-    requests = m.table("analysis_requests")
-    accounts = m.table("accounts")
+def _resolved(m: MatchData) -> DataFrame:
     kept = m.collection(["playlist_id"])
-    resolved = req.resolve_replay_requests(requests, kept, accounts)
-    last = req.latest_replay_by_account(requests, accounts, m.players_with(stats=[]))
-    return requests, accounts, kept, resolved, last
+    return req.resolve_replay_requests(m.table("analysis_requests"), kept, m.table("accounts"))
+
+
+def _last(m: MatchData) -> DataFrame:
+    players = m.players_with(stats=[])
+    return req.latest_replay_by_account(m.table("analysis_requests"), m.table("accounts"), players)
 
 
 def resolve_replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request for one match by id: found, playlist, supported, authorized."""
     m = MatchData(spark, data_dir)
-    _, _, _, resolved, _ = _inputs(m)
-    return resolved.select("request_id", "replay_id", "found", "playlist_id", "supported",
+    return _resolved(m).select("request_id", "replay_id", "found", "playlist_id", "supported",
                            "authorized")
 
 
 def latest_replay_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request for the caller's last match: the caller's name and latest stored match."""
     m = MatchData(spark, data_dir)
-    _, _, _, _, last = _inputs(m)
-    return last.select("request_id", "name", "replay_id", "replay_date")
+    return _last(m).select("request_id", "name", "replay_id", "replay_date")
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that cannot be answered, with the first reason."""
     m = MatchData(spark, data_dir)
-    requests, accounts, kept, resolved, last = _inputs(m)
-    return req.unanswered_requests(requests, accounts, resolved, last, kept)
+    requests, accounts, kept = m.table("analysis_requests"), m.table("accounts"), m.collection(["playlist_id"])
+    return req.unanswered_requests(requests, accounts, _resolved(m), _last(m), kept)
 
 
 def analyze_requested_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse each requested match once and give every answered request its player rows."""
     m = MatchData(spark, data_dir)
-    _, _, kept, resolved, last = _inputs(m)
-    answered = req.answered_requests(resolved, last, kept)
+    answered = req.answered_requests(_resolved(m), _last(m), m.collection(["playlist_id"]))
     targets = answered.select("replay_id").distinct()
     players = m.players.join(targets, "replay_id", "left_semi")
     analysed = model_analysis(m, players).select(*analysis_columns())

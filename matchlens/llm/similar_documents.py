@@ -7,8 +7,11 @@ product are computed: those of documents that can reach the threshold.
 Which ones can follows from their sizes. Sets of at most n n-grams with a
 Jaccard similarity of t or more differ in at most d = 2n(1 - t)/(1 + t) of
 them. So if the n-grams are dealt by hash into more than d parts, at least
-one part is equal in both. Documents that share no equal part are never
-compared. The others form candidate groups; within a group overlap counts
+one part is equal in both. With p parts, p - d of them are. So a document can
+leave out the p - d - 1 that most others hold, such as those of widely quoted
+passages, and still meets each partner in another. Documents that share none of
+the parts left are never compared. The others form candidate groups; within a
+group overlap counts
 add up over ranges of n-grams, and a block is left as soon as no pair in it
 can still reach the bound.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.components import components
-from matchlens.llm.lookup import GROUP_BYTES, bits, block_cuts, in_groups, pack, unpack
+from matchlens.llm.lookup import GROUP_BYTES, block_cuts, in_groups, pack, unpack
 from matchlens.llm.text import SpanHasher, all_chunks, mix, windows, words
 from matchlens.session import new_run_dir
 
@@ -69,8 +72,10 @@ def _size_classes(most: int) -> np.ndarray:
 
 def part_keys(
     hashes: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of every set, and the set each belongs to.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the parts of every set, the set and size class of each, and how many there are to spare.
+
+    Near sets have more than that many of a set's keys in common.
 
     A set is dealt into parts once for its own size class and once for each
     larger class that a partner can be in. Parts of nothing but common
@@ -82,7 +87,7 @@ def part_keys(
     edges = _size_classes(int(n.max(initial=0)) * 100 // percent)
     own = np.searchsorted(edges, n, "right") - 1
     top = np.searchsorted(edges, n * 100 // percent, "right") - 1
-    keys, owners = [], []
+    keys, owners, classes, spares = [], [], [], []
     for c in range(len(edges) - 1):
         differ = 2 * int(edges[c + 1] - 1) * (100 - percent) // (100 + percent)
         held = np.flatnonzero((own <= c) & (c <= top) & (n > 0))
@@ -96,19 +101,34 @@ def part_keys(
         start = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(part.astype(np.int64), prepend=-1))
         salt = mix(np.uint64(c << 32) + part[start] + np.uint64(1))
         special = np.logical_or.reduceat(rare[at], start)
-        enough = np.bincount(owner[start][special], minlength=len(n)) > differ
-        used = special | ~enough[owner[start]]
+        spare = np.bincount(owner[start][special], minlength=len(n)) - differ - 1
+        used = special | (spare[owner[start]] < 0)
         keys.append(mix(np.add.reduceat(mix(grams), start) + salt)[used])
         owners.append(owner[start][used])
+        classes.append(np.full(len(owners[-1]), c))
+        spares.append(np.maximum(spare, 0)[owners[-1]])
         # Where even the filled parts are too few, empty ones may be all that is equal.
         filled = np.bincount(owner[start], minlength=len(n))
         for i in np.flatnonzero((filled > 0) & (filled <= differ)):
             empty = np.setdiff1d(np.arange(parts), part[start][owner[start] == i])
             keys.append(mix(mix(np.uint64(c << 32) + empty.astype(np.uint64) + np.uint64(1))))
             owners.append(np.full(len(empty), i))
+            classes.append(np.full(len(empty), c))
+            spares.append(np.zeros(len(empty), np.int64))
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        none = np.zeros(0, np.int64)
+        return none.view(np.uint64), none, none, none
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(classes), np.concatenate(spares)
+
+
+def rarest(keys: np.ndarray, held: np.ndarray, owner: np.ndarray, size: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """Which keys are left when every set gives up the ones to spare that are held most often."""
+    order = np.lexsort((keys, -held.astype(np.int64), size, owner))
+    start = np.flatnonzero((np.diff(owner[order], prepend=-1) != 0) | (np.diff(size[order], prepend=-1) != 0))
+    place = np.arange(len(keys)) - np.repeat(start, np.diff(start, append=len(keys)))
+    left = np.zeros(len(keys), bool)
+    left[order] = place >= spare[order]
+    return left
 
 
 def _set_hash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -138,9 +158,9 @@ def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
 
 def _keyed(docs: pa.Table, length: int, percent: int, common: np.ndarray):
     hashes, first = shingle_sets(docs.column("text").combine_chunks(), length)
-    keys, owner = part_keys(hashes, first, percent, common)
+    keys, *about = part_keys(hashes, first, percent, common)
     distinct, number = np.unique(keys, return_inverse=True)
-    return first, _set_hash(hashes, first), distinct, number, owner
+    return first, _set_hash(hashes, first), distinct, number, *about
 
 
 def _questions(docs: pa.Table, blocks: int, length: int, percent: int, common: np.ndarray) -> pa.Table:
@@ -156,16 +176,15 @@ def _questions(docs: pa.Table, blocks: int, length: int, percent: int, common: n
 
 
 def _answers(asked: pa.Table) -> pa.Table:
-    """For every key asked about, one bit: does another group have it too?"""
+    """For every key asked about, in how many groups it is, 255 standing for more too."""
     keys = [unpack(k, np.uint64) for k in asked.column("keys").to_pylist()]
     _, number, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    shared = np.split(count[number] > 1, np.cumsum([len(k) for k in keys])[:-1])
+    held = np.minimum(count, 255).astype(np.uint8)[number]
     return pa.table(
         {
             "group_id": asked.column("group_id"),
             "block": asked.column("block"),
-            "n": pa.array([len(k) for k in keys], pa.int64()),
-            "bits": [np.packbits(s).tobytes() for s in shared],
+            "held": [h.tobytes() for h in np.split(held, np.cumsum([len(k) for k in keys])[:-1])],
         }
     )
 
@@ -173,12 +192,14 @@ def _answers(asked: pa.Table) -> pa.Table:
 def _shared_keys(
     docs: pa.Table, answers: pa.Table, length: int, percent: int, common: np.ndarray
 ) -> pa.Table:
-    """Size and hash of each document's set, and those of its keys that other sets have too."""
-    first, node, distinct, number, owner = _keyed(docs, length, percent, common)
+    """Size and hash of each document's set, and the rarest of its keys that other sets have too."""
+    first, node, distinct, number, owner, size, spare = _keyed(docs, length, percent, common)
     low, high = np.full(len(distinct), _LAST), np.full(len(distinct), -_LAST)
     np.minimum.at(low, number, node[owner])
     np.maximum.at(high, number, node[owner])
-    known = (bits(answers.to_pylist(), len(distinct)) | (low < high))[number]
+    blocks = sorted(answers.to_pylist(), key=lambda row: row["block"])
+    held = np.frombuffer(b"".join(row["held"] for row in blocks), np.uint8)
+    known = ((held > 1) | (low < high))[number] & rarest(distinct[number], held[number], owner, size, spare)
     order = np.argsort(owner[known], kind="stable")
     offsets = np.searchsorted(owner[known][order], np.arange(len(first)))
     keys = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), distinct[number[known][order]].view(np.int64))
@@ -254,7 +275,7 @@ def group_similar(
             lambda t: _questions(t, blocks, length, percent, common.value), "block int, group_id long, keys binary"
         )
         .groupBy("block")
-        .applyInArrow(_answers, "group_id long, block int, n long, bits binary")
+        .applyInArrow(_answers, "group_id long, block int, held binary")
     )
     grouped.groupBy("group_id").cogroup(answers.groupBy("group_id")).applyInArrow(
         lambda t, known: _shared_keys(t, known, length, percent, common.value),

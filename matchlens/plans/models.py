@@ -56,7 +56,9 @@ def fit_models(m: MatchData) -> tuple[dict, DataFrame]:
     threads so the cluster runs them side by side.
     """
     spark = m.spark
-    train = _gated(m, m.train.where(F.col("playlist_id").isin(RANKED_PLAYLISTS)))
+    train = _gated(m, m.train.where(F.col("playlist_id").isin(RANKED_PLAYLISTS))).select(
+        "replay_id", "slot", "playlist_id", "tier", "model_input"
+    )
     cut = fraction_cut(train, ["playlist_id"], ["replay_id", "slot"], HOLDOUT).cache()
     manifest = m.manifest
     with ThreadPoolExecutor(max_workers=max(1, len(manifest))) as pool:
@@ -127,7 +129,10 @@ def analyze_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored match with the playlist models and write the analysed matches as
     JSON documents; returns one row per player."""
     m = MatchData(spark, data_dir)
-    analysed = model_analysis(m).cache()
+    analysed = written(model_analysis(m).select(
+        "replay_id", "slot", "id", "name", "team", "tier", "predict", "is_best", "tags",
+        "tag_structs", "winner_side", "match_tier",
+    ), new_run_dir(spark, "analysed_players"))
     write_documents(spark, m, analysed, "analyze_replays")
     return analysed.select(*analysis_columns())
 

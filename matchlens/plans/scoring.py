@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators import reports
+from matchlens.operators import reports, scoring
 from matchlens.operators.catalog import supported_flag
 from matchlens.operators.nesting import analysed_documents, nest_analysis, scoreboard
 from matchlens.operators.players import goal_columns
@@ -21,24 +21,26 @@ from matchlens.session import new_run_dir
 from matchlens.sources.tables import write_json_documents, written
 
 
+def _predicted(m: MatchData) -> DataFrame:
+    players = m.players.where(F.col("playlist_id").isin(RANKED_PLAYLISTS))
+    return standin_predict(players, m.standin_features)
+
+
 def standin_analysis(m: MatchData) -> DataFrame:
     """Every player of the modelled playlists, scored with the stand-in and analysed."""
-    players = m.players.where(F.col("playlist_id").isin(RANKED_PLAYLISTS))
-    return analyse(standin_predict(players, m.standin_features), m.population)
+    return analyse(_predicted(m), m.population)
 
 
 def _scored(spark, data_dir) -> DataFrame:
     return standin_analysis(MatchData(spark, data_dir)).where(F.col("scorable"))
 
 
-RULE_TAG_NAMES = ["MVP", "Winner", "Smurf ?"]
-
-
 def rule_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MVP, Winner and Smurf tags of every scored player."""
-    return _scored(spark, data_dir).select(
+    """MVP, Winner and Smurf tags of every scored player; needs no peers and no shuffle."""
+    return _predicted(MatchData(spark, data_dir)).where(F.col("scorable")).select(
         "replay_id", "slot", "predict",
-        F.filter("tags", lambda t: t.isin(RULE_TAG_NAMES)).alias("tags"), "gap",
+        F.transform(scoring.rule_tags(), lambda t: t["name"]).alias("tags"),
+        scoring.smurf_gap().alias("gap"),
     )
 
 

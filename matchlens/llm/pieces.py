@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,11 @@ from pyspark.sql import functions as F
 from matchlens.llm.text import all_chunks
 
 MODEL = "piece_bpe_32k.model"
-#: Stretches of text whose ids a worker remembers, about 150 bytes each.
-REMEMBERED = 1_000_000
+#: Stretches of text that a worker remembers, about 250 bytes each. Up to twice as many stay, as those met
+#: again outlive the others.
+REMEMBERED = 100_000
+#: Pairs of neighbouring pieces that a worker remembers, about 150 bytes each.
+PAIRS = 400_000
 SPACE = "▁"
 
 
@@ -46,9 +51,11 @@ class PieceCoder:
         # Where no piece reaches over a change from other signs to a space mark, ids never do either.
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id)
         self._stretch = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        self._whole: dict[str, bool] = {}
-        self._beside: dict[tuple[str, str], bool] = {}
+        # For each piece that merging its own text gives, the pieces before it that would stay apart from it.
+        self._beside: dict[str, dict[str | None, bool]] = {p: {None: True} for p in self.id if self.merge(p) == [p]}
+        self._pairs = 0
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored neighbours, leftmost first."""
@@ -60,31 +67,36 @@ class PieceCoder:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
-    def _fits(self, before: str | None, piece: str) -> bool:
-        """Would merging leave the piece standing, alone and next to the one before?"""
-        if piece not in self._whole:
-            self._whole[piece] = self.merge(piece) == [piece]
-        if not self._whole[piece] or before is None:
-            return self._whole[piece]
-        pair = before, piece
-        if pair not in self._beside:
-            self._beside[pair] = self.merge(before + piece) == [before, piece]
-        return self._beside[pair]
+    def _fits(self, before: str, piece: str) -> bool:
+        """Would merging leave the piece standing next to the one before?"""
+        if self._pairs >= PAIRS:
+            for beside in self._beside.values():
+                beside.clear()
+                beside[None] = True
+            self._pairs = 0
+        self._pairs += 1
+        fits = self._beside[piece][before] = self.merge(before + piece) == [before, piece]
+        return fits
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of the text, in lists that are final when they appear."""
         # For every end in the window, the piece that ends there; a sign without a piece has None.
         last: dict[int, str | None] = {0: None}
         done = 0
+        known, reach = self._beside, self.reach
         for end in range(1, len(text) + 1):
             last[end] = None
-            for start in range(end - 1, max(done, end - self.reach) - 1, -1):
+            for start in range(end - 1, (done if end - done < reach else end - reach) - 1, -1):
                 piece = text[start:end]
-                if piece in self.id and self._fits(last[start], piece):
+                if piece not in known:
+                    continue
+                before = last[start]
+                fits = known[piece].get(before)
+                if fits or (fits is None and self._fits(before, piece)):
                     last[end] = piece
                     break
-            if end - done >= 4 * self.reach:
-                ends = set(range(end - self.reach + 1, end + 1))
+            if end - done >= 4 * reach:
+                ends = set(range(end - reach + 1, end + 1))
                 while len(ends) > 1:
                     furthest = max(ends)
                     ends.remove(furthest)
@@ -112,13 +124,12 @@ class PieceCoder:
         """The text's ids as 32-bit numbers."""
         if not text:
             return b""
-        for memory in (self._known, self._beside):
-            if len(memory) > REMEMBERED:
-                memory.clear()
+        if len(self._known) > REMEMBERED:
+            self._known, self._older = {}, self._known
         stretches = self._stretch.findall(SPACE + text.replace(" ", SPACE))
         for stretch in set(stretches).difference(self._known):
-            ids = [i for part in self.stream(stretch) for i in part]
-            self._known[stretch] = np.array(ids, np.int32).tobytes()
+            ids = self._older.get(stretch)
+            self._known[stretch] = ids or array("i", chain.from_iterable(self.stream(stretch))).tobytes()
         return b"".join(map(self._known.__getitem__, stretches))
 
     def decode(self, ids: list[int]) -> str:

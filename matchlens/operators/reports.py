@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions import iso_instant
+from matchlens.functions import iso_instant, round_half_even
 
 
 def latest_first(date_text: str = "date", key: str = "replay_id") -> Column:
@@ -92,6 +92,16 @@ def player_summary(players: DataFrame) -> DataFrame:
     )
 
 
+def player_rank_estimates(predicted: DataFrame) -> DataFrame:
+    """Per player and playlist: matches, rounded mean prediction and mean actual tier."""
+    rows = predicted.where(F.col("predict").isNotNull() & F.col("player_id").isNotNull())
+    return rows.groupBy("player_id", "playlist_id").agg(
+        F.count_distinct("replay_id").alias("n_matches"),
+        round_half_even(F.avg("predict")).alias("predicted_tier"),
+        F.avg("tier").alias("mean_tier"),
+    )
+
+
 def latest_replay_per_name(players: DataFrame) -> DataFrame:
     """Per exact player name: the latest match (ties to the smaller id), its date text and
     the number of distinct matches with that name."""

@@ -33,6 +33,7 @@ from matchlens.operators.players import (
     player_arrays,
 )
 from matchlens.session import workspace
+from matchlens.sources.collection import ReplayCollection
 from matchlens.sources.tables import read_replays, read_table, table_path, write_splits, written
 
 
@@ -63,10 +64,16 @@ def memo(spark: SparkSession, key: tuple, make):
 
 
 class MatchData:
-    def __init__(self, spark: SparkSession, data_dir: str, split_size: int = DEFAULT_SIZE):
+    """Inputs of one job; with ``grown``, its documents take the place of the stored replays."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, split_size: int = DEFAULT_SIZE,
+        grown: ReplayCollection | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.split_size = split_size
+        self.grown = grown
         self._fingerprints: dict[tuple[str, ...], str] = {}
 
     def path(self, name: str) -> str:
@@ -78,6 +85,8 @@ class MatchData:
     @cached_property
     def replays(self) -> DataFrame:
         """Every stored row, duplicates included."""
+        if self.grown:
+            return self.grown.read()
         return read_replays(self.spark, self.path("replays"))
 
     def collection(
@@ -138,8 +147,11 @@ class MatchData:
         caching derived tables; taken once per job, so a replaced table is noticed by the next."""
         if names not in self._fingerprints:
             h = hashlib.sha1()
-            for name in names or ("replays",):
-                files = self.spark.read.format("binaryFile").load(self.path(name))
+            paths = {name: self.path(name) for name in names or ("replays",)}
+            if self.grown and self.grown.appended() is not None:
+                paths["appended"] = self.grown.appended_path
+            for name, path in paths.items():
+                files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
                 rows = files.select("path", "length", "modificationTime").collect()
                 h.update(repr([name, *sorted(map(tuple, rows))]).encode())
             self._fingerprints[names] = h.hexdigest()[:16]

@@ -11,7 +11,7 @@ from matchlens.operators import model as tier_model
 from matchlens.operators import reports
 from matchlens.operators.features import gate_incomplete
 from matchlens.operators.sampling import fraction_cut
-from matchlens.operators.scoring import analyse
+from matchlens.operators.scoring import analyse, kept_features, null_rates
 from matchlens.plans.context import MatchData, table_exists
 from matchlens.plans.scoring import write_documents
 from matchlens.schema import RANKED_PLAYLISTS
@@ -113,6 +113,51 @@ def predict_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_predictions(m).select("replay_id", "slot", "id", "playlist_id", "raw", "predict")
 
 
+def player_rank_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's rank per playlist from all their matches, next to the rank they play at."""
+    return reports.player_rank_estimates(model_predictions(MatchData(spark, data_dir)))
+
+
+def backtest(m: MatchData, past: int, following: int) -> DataFrame:
+    """Errors of models fitted on one season: on its held-out matches and on the season after."""
+    rows = m.players.where(F.col("playlist_id").isin(RANKED_PLAYLISTS) & F.col("tier").isNotNull())
+    old = rows.where(F.col("season") == past)
+    features = kept_features(null_rates(old))
+    matches = fraction_cut(
+        old.select("playlist_id", "replay_id").distinct(), ["playlist_id"], ["replay_id"], HOLDOUT
+    )
+    gated = gate_incomplete(rows.where(F.col("season").isin(past, following)), features).select(
+        "replay_id", "playlist_id", "season", "tier", "scorable", "model_input"
+    )
+    # Matches of the later season are in no cut and all tested.
+    tested = F.coalesce("cut", F.lit(True)).alias("tested")
+    data = written(
+        gated.join(matches, ["playlist_id", "replay_id"], "left").select(*gated.columns, tested),
+        new_run_dir(m.spark, "season_backtest"),
+    )
+
+    def fit(playlist: str):
+        fit_rows = data.where((F.col("playlist_id") == playlist) & ~F.col("tested"))
+        return tier_model.fit(fit_rows, playlist, features[playlist])
+
+    with ThreadPoolExecutor(max_workers=max(1, len(features))) as pool:
+        models = dict(zip(features, pool.map(fit, features)))
+    error = F.abs(F.col("raw") - F.col("tier"))
+    is_past = F.col("season") == past
+    errors = tier_model.predict(data.where("tested"), models).groupBy("playlist_id").agg(
+        F.avg(F.when(is_past, error)).alias("mae_past"), F.avg(F.when(~is_past, error)).alias("mae_next")
+    )
+    counts = data.groupBy("playlist_id").agg(F.count_if(is_past).alias("n_past"), F.count_if(~is_past).alias("n_next"))
+    return counts.where("n_past > 0 and n_next > 0").join(errors, "playlist_id").select(
+        "playlist_id", "n_past", "n_next", "mae_past", "mae_next"
+    )
+
+
+def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do models of season 14 still hold in season 15?"""
+    return backtest(MatchData(spark, data_dir), 14, 15)
+
+
 def analysis_columns() -> list:
     """Columns of an analysed player row, as the analysis jobs return them."""
     return ["replay_id", "slot", "id", "team", "tier", "predict", "is_best", "tags",

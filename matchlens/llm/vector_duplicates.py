@@ -1,11 +1,9 @@
 """Link embedding vectors that point in nearly the same direction.
 
-Every vector is described by the reference points, or pivots, nearest to it,
-in order. Vectors close to each other have mostly the same nearest pivots.
-An inverted list per pivot holds the vectors that name it; two vectors on a
-list are compared only if they share enough pivots, and then by their exact
-cosine. Equal vectors are one entry with a count, and long lists are
-compared in blocks, so no task holds more than two blocks.
+Every pair is compared by its exact cosine, as in many dimensions no shortcut
+can rule out pairs without losing some. Equal vectors are one entry with a
+count. The entries are dealt to blocks by hash, and each task compares two
+blocks, however many vectors lie close together.
 """
 
 from __future__ import annotations
@@ -16,21 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.components import components
-from matchlens.llm.vectors import matrix, sample, usable
+from matchlens.llm.vectors import matrix, usable
 from matchlens.session import new_run_dir
 
-#: Pivots in all, pivots that describe a vector, and those that two vectors must share.
-PIVOTS = 128
-NAMED = 6
-SHARED = 2
-#: Vectors of a list in one block.
-BLOCK = 1000
-
-
-def _named(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The nearest pivots of each vector by angle, nearest first."""
-    near = vectors @ pivots.T
-    return np.argsort(-near, axis=1, kind="stable")[:, :NAMED].astype(np.int32)
+#: Distinct vectors in one block, and those compared with another block at once.
+BLOCK = 4000
+STRIP = 250
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -40,35 +29,33 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _compare(block: pa.Table, threshold: float) -> pa.Table:
-    """Links found on one pivot's list between two of its blocks, or within one."""
-    pivot, i, j = (block.column(c)[0].as_py() for c in ("pivot", "i", "j"))
+    """Links found between two blocks, or within one."""
+    i, j = (block.column(c)[0].as_py() for c in ("i", "j"))
     node, own, copies = (block.column(c).to_numpy() for c in ("node", "own", "copies"))
-    vectors, named = _unit(matrix(block.column("vector"))), matrix(block.column("named")).astype(np.int32)
+    vectors = _unit(matrix(block.column("vector")))
     left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-    near = vectors[left] @ vectors[right].T >= threshold
-    a, b = np.nonzero(near)
-    a, b = left[a], right[b]
-    a, b = (a[a < b], b[a < b]) if i == j else (a, b)
-    same = named[a][:, :, None] == named[b][:, None, :]
-    # A pair on several lists counts on that of its smallest shared pivot.
-    least = np.where(same.any(axis=2), named[a], PIVOTS).min(axis=1, initial=PIVOTS)
-    good = (same.sum(axis=(1, 2)) >= min(SHARED, named.shape[1])) & (least == pivot)
-    a, b = a[good], b[good]
-    links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+    others = vectors[right].T
+    links = np.zeros(len(node), np.int64)
     # Each vector names the smallest it can reach here, which keeps the links few.
     label = np.arange(len(node))
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, before[b])
-        np.minimum.at(label, b, before[a])
-        label = label[label]
-        if (label == before).all():
-            break
+    for start in range(0, len(left), STRIP):
+        strip = left[start : start + STRIP]
+        a, b = np.nonzero(vectors[strip] @ others >= threshold)
+        a, b = strip[a], right[b]
+        a, b = (a[a < b], b[a < b]) if i == j else (a, b)
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        while (label[a] != label[b]).any():
+            one, two = label[a], label[b]
+            np.minimum.at(label, one, two)
+            np.minimum.at(label, two, one)
+            while (label[label] != label).any():
+                label = label[label]
     held = np.flatnonzero(links)
-    return pa.table({"a": node[held], "b": node[label[held]], "links": links[held].astype(np.int64)})
+    return pa.table({"a": node[held], "b": node[label[held]], "links": links[held]})
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.95, pivots: int = PIVOTS) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """vec_id, n_links and component_id for every row of vectors (vec_id, embedding).
 
     Rows are linked if the cosine of their vectors is threshold or more;
@@ -87,31 +74,13 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, pivots: int = PIVO
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least")
     ).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    points = spark.sparkContext.broadcast(_unit(sample(distinct, "node", pivots)) if not distinct.isEmpty() else None)
-
-    def name(batches):
-        for batch in batches:
-            if batch.num_rows:
-                named = _named(_unit(matrix(batch.column("vector"))), points.value)
-                lists = pa.array(list(named), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "named"])
-
-    distinct.select("node", "vector", "copies").mapInArrow(
-        name, "node long, vector array<double>, copies long, named array<int>"
-    ).write.parquet(f"{folder}/named")
-    named = spark.read.parquet(f"{folder}/named")
-    listed = named.withColumn("pivot", F.explode("named"))
-    blocks = listed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
-    own, other = F.pmod(F.xxhash64("node", "pivot"), "n_blocks").cast("int"), F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    blocks = max(1, -(-distinct.count() // BLOCK))
     met = (
-        # One row per pivot, of which there are few.
-        listed.join(F.broadcast(blocks), "pivot")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(other))
-        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-        .select("pivot", "i", "j", "own", "node", "vector", "copies", "named")
+        distinct.withColumn("own", F.pmod("node", F.lit(blocks)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "vector", "copies")
     )
-    met.groupBy("pivot", "i", "j").applyInArrow(
+    met.groupBy("i", "j").applyInArrow(
         lambda t: _compare(t, threshold), "a long, b long, links long"
     ).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")

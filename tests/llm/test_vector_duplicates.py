@@ -17,12 +17,21 @@ def _vectors():
     return rows
 
 
-@pytest.mark.parametrize("block", [7, 1000])
-def test_matches_all_pairs(spark, block, monkeypatch):
+def _one_large_group():
+    """A third of the vectors are near copies of one, and no two are equal."""
+    rng = np.random.default_rng(5)
+    base, others = rng.normal(size=64), rng.normal(size=(800, 64))
+    return [*(base + rng.normal(size=(400, 64)) * 0.2).tolist(), *others.tolist()]
+
+
+@pytest.mark.parametrize(
+    ("made", "block"), [(_vectors, 7), (_vectors, 1000), (_one_large_group, 100), (_one_large_group, 1000)]
+)
+def test_matches_all_pairs(spark, made, block, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "BLOCK", block)
-    rows = _vectors()
+    rows = made()
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [float("inf")] * 16]
-    table = [(i * 7 % 1009, v, "x") for i, v in enumerate(rows + odd)]
+    table = [(i * 7 % 2003, v, "x") for i, v in enumerate(rows + odd)]
     found = link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, node string")).collect()
     unit = np.array(rows) / np.abs(rows).max(axis=1, keepdims=True)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)

@@ -5,7 +5,8 @@ to a boundary stands in the lists on both sides. A list that is too long is
 split, so none is larger than a block. The centroids form a graph that is
 searched in memory: from a few entries the search spreads to neighbours as
 long as they are within a given ratio of the nearest distance found, which
-also decides which lists a query visits.
+also decides which lists a query visits. If these hold too few vectors, it
+visits the next nearest ones too.
 
 Inner products become distances by one more coordinate that gives every
 stored vector the same length.
@@ -69,11 +70,29 @@ class CentroidGraph:
             new = (fresh.astype(np.float32) @ self.joined > 0) & np.isinf(distance)
         return np.where(distance <= ratio * distance.min(axis=1, keepdims=True), distance, np.inf)
 
+    def holding(self, x: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+        """For each x, True for the fewest nearest centroids whose sizes sum up to least, or for all."""
+        order = np.argsort(self._squares(x), axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        needed = np.zeros(order.shape, bool)
+        np.put_along_axis(needed, order, before < least, axis=1)
+        return needed
+
 
 def _dealt(
-    batches: Iterator[pa.RecordBatch], graph: CentroidGraph, longest: float, stored: bool, ratio: float
+    batches: Iterator[pa.RecordBatch],
+    graph: CentroidGraph,
+    longest: float,
+    ratio: float,
+    sizes: np.ndarray | None = None,
+    least: int = 0,
 ) -> Iterator[pa.RecordBatch]:
-    """The lists in which each vector stands, or which it searches."""
+    """The lists in which each vector stands, nearest first.
+
+    With sizes, the number of vectors nearest to each centroid, they are the
+    lists that it searches, which hold at least so many different vectors.
+    """
+    stored = sizes is None
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
@@ -82,10 +101,18 @@ def _dealt(
             if not stored:
                 # A query's length doesn't change its order, so it is brought to that of the stored ones.
                 x = x * (longest / np.linalg.norm(x, axis=1, keepdims=True))
-            distance = graph.within(np.column_stack([x, more]), ratio)
+            x = np.column_stack([x, more])
+            distance = graph.within(x, ratio)
             if stored:
                 distance[distance > np.sort(distance, axis=1)[:, : min(2, distance.shape[1])][:, -1:]] = np.inf
-            lists = [np.flatnonzero(row).astype(np.int32) for row in np.isfinite(distance)]
+                order = np.argsort(distance, axis=1, kind="stable")
+                count = np.isfinite(distance).sum(axis=1)
+                lists = [row[:n].astype(np.int32) for row, n in zip(order, count)]
+            else:
+                searched = np.isfinite(distance)
+                short = np.flatnonzero(searched @ sizes < least)
+                searched[short] |= graph.holding(x[short], sizes, least)
+                lists = [np.flatnonzero(row).astype(np.int32) for row in searched]
             yield pa.RecordBatch.from_arrays(
                 [part.column("vec_id"), part.column("vector"), pa.array(lists, pa.list_(pa.int32()))],
                 names=["vec_id", "vector", "lists"],
@@ -157,29 +184,35 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: flo
     lists = int(np.clip(np.sqrt(count) / 2, 4, MOST_LISTS))
     graph = spark.sparkContext.broadcast(CentroidGraph(np.column_stack([chosen, more]), lists))
 
-    def dealt(table: DataFrame, is_stored: bool) -> DataFrame:
-        ratio = BOUNDARY if is_stored else reach
+    def dealt(table: DataFrame, name: str, *how) -> DataFrame:
         rows = table.mapInArrow(
-            lambda batches: _dealt(batches, graph.value, longest, is_stored, ratio),
+            lambda batches: _dealt(batches, graph.value, longest, *how),
             "vec_id long, vector array<double>, lists array<int>",
         )
-        name = f"{folder}/{'postings' if is_stored else 'queries'}"
-        rows.write.parquet(name)
-        return spark.read.parquet(name).withColumn("list", F.explode("lists")).drop("lists")
-
-    postings, asked = dealt(stored, True), dealt(read(queries), False)
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    postings = dealt(stored, "postings", BOUNDARY)
+    # Each vec_id counts once, though it may stand in two lists.
+    nearest = postings.groupBy("vec_id").agg(F.min(F.col("lists")[0]).alias("list")).groupBy("list").count()
+    sizes = np.zeros(len(graph.value.points), np.int64)
+    for held, n in nearest.collect():
+        sizes[held] = n
+    # One more than k, as the query itself may be among them.
+    asked = dealt(read(queries), "queries", reach, sizes, k + 1)
+    postings, asked = (t.withColumn("list", F.explode("lists")).drop("lists") for t in (postings, asked))
 
     def blocks(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
     # One row per list, of which there are at most MOST_LISTS.
-    sizes = F.broadcast(blocks(postings, "n_stored").join(blocks(asked, "n_asked"), "list"))
+    parts = F.broadcast(blocks(postings, "n_stored").join(blocks(asked, "n_asked"), "list"))
 
     def spread(table: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
         block = F.pmod(F.xxhash64("vec_id"), f"n_{own}").cast("int").alias(own)
         every = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(other)
-        return table.join(sizes, "list").select("list", "vec_id", "vector", block, every)
+        return table.join(parts, "list").select("list", "vec_id", "vector", block, every)
 
     keys = ("list", "stored", "asked")
     found = (

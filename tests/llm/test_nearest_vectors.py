@@ -45,6 +45,15 @@ def test_exact_when_all_lists_are_searched(spark, monkeypatch):
     assert find_nearest(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("k", [20, 200])
+def test_small_distant_groups_get_all_their_rows(spark, k):
+    rng = np.random.default_rng(2)
+    x = np.repeat(np.eye(6) * 5, 15, axis=0) + rng.normal(size=(90, 6)) * 0.01
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = _found(find_nearest(table, table, k=k))
+    assert {i: len({v for v, _ in got.get(i, [])}) for i in range(90)} == dict.fromkeys(range(90), min(k, 89))
+
+
 def test_recall(spark):
     for name in ("sf0.01", "sf0.1"):
         table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], name, "embeddings.parquet"))

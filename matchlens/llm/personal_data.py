@@ -1,11 +1,12 @@
 """Find and replace personal data, and the words that give it away.
 
 Four kinds of protected entities are found by pattern: mail addresses, IP
-addresses, payment cards and phone numbers. The words close to each are
-looked at as well. How strongly a word reveals an entity is estimated from
+addresses, payment cards and phone numbers. The words around them are looked
+at as well. How strongly a word reveals an entity is estimated from
 co-occurrence in the whole corpus: of the documents that hold the word, the
-share in which it stands next to one and the same entity. Words above a
-threshold, seen in enough documents, are generalised like the entity.
+share that also holds one and the same entity. Words above a threshold, seen
+in enough documents, are generalised like the entity wherever they stand,
+also in documents without it.
 
 Everything is a column expression. A text is read by splitting it at the
 matches, so positions are sums of lengths and count code points.
@@ -31,8 +32,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"\p{L}+"
-#: Code points before and after an entity in which words count as standing next to it.
-NEAR = 40
 
 
 def _is_email(found: Column) -> Column:
@@ -77,30 +76,22 @@ def spans(text: Column, pattern: str, valid: Callable[[Column], Column] = _is_em
     return F.aggregate(parts, start, step, lambda state: state["spans"])
 
 
-def _neighbours(text: Column, entity: Column) -> Column:
-    """Words next to an entity, lower-cased, with their positions and the entity."""
+def _blanked(text: Column, found: Column) -> Column:
+    """text with spaces in place of the spans, so that all other words keep their positions."""
 
-    def words(begin: Column, end: Column) -> Column:
-        cut = F.substring(text, begin + 1, end - begin)
-        inside = F.filter(
-            spans(cut, TERM),
-            # A word that touches the edge of the cut may go on beyond it.
-            lambda w: ((w["start"] > 0) | (begin == 0) | (begin == entity["end"]))
-            & ((w["end"] < end - begin) | (end == F.length(text)) | (end == entity["start"])),
-        )
-        return F.transform(
-            inside,
-            lambda w: F.struct(
-                F.lower(w["found"]).alias("term"),
-                entity["found"].alias("entity"),
-                (begin + w["start"]).alias("start"),
-                (begin + w["end"]).alias("end"),
-            ),
+    def step(state: Column, span: Column) -> Column:
+        start = F.greatest(state["at"], span["start"])
+        before = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(
+            F.greatest(start, span["end"]).alias("at"),
+            F.concat(state["out"], before, F.repeat(F.lit(" "), F.greatest(span["end"] - start, F.lit(0)))).alias("out"),
         )
 
-    before = words(F.greatest(entity["start"] - NEAR, F.lit(0)), entity["start"])
-    after = words(entity["end"], F.least(entity["end"] + NEAR, F.length(text)))
-    return F.concat(before, after)
+    def rest(state: Column) -> Column:
+        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+
+    blank = F.aggregate(F.array_sort(found), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
+    return F.when(F.size(found) > 0, blank).otherwise(text)
 
 
 def _entities(text: Column) -> Column:
@@ -108,21 +99,26 @@ def _entities(text: Column) -> Column:
     return F.struct(*(spans(text, pattern, _VALID[kind]).alias(kind) for kind, pattern in PATTERNS.items()))
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame, min_docs: int, threshold: float) -> DataFrame:
-    """Pairs of a term and the entity that it reveals.
+def revealing_terms(held: DataFrame, min_docs: int, threshold: float) -> DataFrame:
+    """Terms that reveal an entity.
 
-    near holds row, term and entity of every co-occurrence. A pair counts if
-    it stands together in min_docs rows or more, and in threshold or more of
-    all the rows that hold the term anywhere.
+    held has row, terms and entities of every document. A term counts if
+    min_docs rows or more hold it together with one entity, and these are
+    threshold or more of all the rows that hold the term.
     """
-    pairs = near.groupBy("term", "entity").agg(F.count_distinct("row").alias("together")).where(
-        F.col("together") >= min_docs
-    )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    held = docs.select(F.explode(words).alias("held")).groupBy("held").agg(F.count("*").alias("n"))
-    return pairs.join(held, pairs["term"] == held["held"]).where(F.col("together") >= threshold * F.col("n")).select(
-        "term", "entity"
+    each = held.select("row", "terms", F.explode("entities").alias("entity"))
+    # An entity in fewer documents can't be together with any term in enough of them.
+    common = each.groupBy("entity").agg(F.count_distinct("row").alias("n")).where(F.col("n") >= min_docs).select("entity")
+    pairs = (
+        each.join(common, "entity")
+        .select("row", "entity", F.explode("terms").alias("term"))
+        .groupBy("term", "entity")
+        .agg(F.count_distinct("row").alias("together"))
+        .where(F.col("together") >= min_docs)
     )
+    most = pairs.groupBy("term").agg(F.max("together").alias("together"))
+    counts = held.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    return most.join(counts, "term").where(F.col("together") >= threshold * F.col("n")).select("term")
 
 
 def _annotated(docs: DataFrame, min_docs: int, threshold: float) -> DataFrame:
@@ -130,24 +126,36 @@ def _annotated(docs: DataFrame, min_docs: int, threshold: float) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "personal-data")
     text = F.coalesce(F.col("text"), F.lit(""))
     row = F.xxhash64("doc_id", "text")
-    found = docs.select(row.alias("row"), text.alias("text"), _entities(text).alias("e"))
-    every = F.concat(*(F.col(f"e.{kind}") for kind in PATTERNS))
-    found.withColumn("every", every).where(F.size("every") > 0).select(
-        "row", F.explode(F.flatten(F.transform("every", lambda e: _neighbours(F.col("text"), e)))).alias("near")
-    ).select("row", "near.*").write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-    revealing = revealing_terms(near, docs, min_docs, threshold)
-    near.join(revealing, ["term", "entity"]).groupBy(F.col("row").alias("_pd_row")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", F.col("term").alias("found")))).alias("term")
-    ).write.parquet(f"{folder}/terms")
-    # Read from files, so Spark knows its size when it chooses how to join the texts with it.
+
+    def every(e: str) -> Column:
+        return F.concat(*(F.col(f"{e}.{kind}") for kind in PATTERNS))
+
+    words = F.array_distinct(F.regexp_extract_all(_blanked(F.col("text"), F.col("every")), F.lit(TERM), F.lit(0)))
+    docs.select(row.alias("row"), text.alias("text"), _entities(text).alias("e")).select(
+        "row", "text", every("e").alias("every")
+    ).select(
+        "row",
+        F.array_distinct(F.transform(words, F.lower)).alias("terms"),
+        F.array_distinct(F.col("every.found")).alias("entities"),
+    ).write.parquet(f"{folder}/held")
+    held = spark.read.parquet(f"{folder}/held")
+    revealing_terms(held, min_docs, threshold).write.parquet(f"{folder}/revealing")
+    # Read from files, so Spark knows their sizes when it chooses how to join the words and texts with them.
+    revealing = spark.read.parquet(f"{folder}/revealing")
+    held.select(F.col("row").alias("_pd_row"), F.explode("terms").alias("term")).join(revealing, "term").groupBy(
+        "_pd_row"
+    ).agg(F.collect_set("term").alias("_pd_terms")).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
+    marked = spans(
+        _blanked(text, every("_pd_e")), TERM, lambda word: F.array_contains(F.col("_pd_terms"), F.lower(word))
+    )
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
     kinds = [F.col(f"_pd_e.{kind}").alias(kind) for kind in PATTERNS]
+    term = F.when(F.col("_pd_terms").isNotNull(), marked).otherwise(none).alias("term")
     return (
         docs.withColumns({"_pd_row": row, "_pd_e": _entities(text)})
         .join(terms, "_pd_row", "left")
-        .select(*(docs[c] for c in docs.columns), F.struct(*kinds, F.coalesce("term", none).alias("term")).alias("_personal_data"))
+        .select(*(docs[c] for c in docs.columns), F.struct(*kinds, term).alias("_personal_data"))
     )
 
 

@@ -64,3 +64,13 @@ def test_revealing_words_are_generalised(spark):
     assert remove_personal_data(docs.limit(0)).count() == 0
 
 
+def test_revealing_words_are_generalised_wherever_they_stand(spark):
+    # The name and address are made up for the test.
+    filler = "this is what we all have to say about it " * 5
+    rows = [(i, f"Zorblatt wrote: {filler} zorblatt@mail.example {filler} ZORBLATT") for i in range(4)]
+    rows += [(4, "zorblatt was here"), *((10 + i, filler) for i in range(20))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in remove_personal_data(docs).collect()}
+    assert texts[0] == f"[term] [term]: {filler} [email] {filler} [term]"
+    assert texts[4] == "[term] was here"
+    assert texts[10] == filler

@@ -137,7 +137,7 @@ def format_conversations(turns: DataFrame, vocabulary: str, learned: str = LEARN
 
 
 def read_conversations(formatted: DataFrame, vocabulary: str) -> DataFrame:
-    """conv_id, turns (role, text) and learned, read back from the text, tokens and loss of conversations.
+    """conv_id, turns (role, text), learned and formatted_chars, read back from formatted conversations.
 
     learned lists what the tokens under the loss mask say, one string for
     each unbroken stretch of them.
@@ -151,11 +151,16 @@ def read_conversations(formatted: DataFrame, vocabulary: str) -> DataFrame:
                 template.learned(ids.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False))
                 for ids, loss in zip(batch.column("tokens"), batch.column("loss"))
             ]
-            turns = [template.read(t) for t in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("conv_id"), pa.array(turns, kind), pa.array(learned, pa.list_(pa.string()))],
-                names=["conv_id", "turns", "learned"],
+                [
+                    batch.column("conv_id"),
+                    pa.array(map(template.read, texts), kind),
+                    pa.array(learned, pa.list_(pa.string())),
+                    pa.array(map(len, texts), pa.int64()),
+                ],
+                names=["conv_id", "turns", "learned", "formatted_chars"],
             )
 
-    schema = "conv_id long, turns array<struct<role: string, text: string>>, learned array<string>"
+    schema = "conv_id long, turns array<struct<role: string, text: string>>, learned array<string>, formatted_chars long"
     return formatted.select("conv_id", "text", "tokens", "loss").mapInArrow(run, schema)

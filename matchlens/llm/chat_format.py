@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ class ChatTemplate:
     def encode(self, texts: list[str], spans: list[np.ndarray]) -> Iterator[tuple[list[int], np.ndarray]]:
         """Token ids of each text, and a mask of the tokens inside its spans."""
         for found, inside in zip(self._tokenizer.encode_batch(texts, add_special_tokens=False), spans):
-            begin, end = np.array(found.offsets, np.int64).reshape(-1, 2).T
+            begin, end = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2).T
             change = np.zeros(len(begin) + 1, np.int64)
             np.add.at(change, np.searchsorted(end, inside[:, 0], "right"), 1)
             np.add.at(change, np.searchsorted(begin, inside[:, 1], "left"), -1)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ MODEL = "piece_bpe_32k.model"
 #: Stretches of text that a worker remembers, about 250 bytes each. Up to twice as many stay, as those met
 #: again outlive the others.
 REMEMBERED = 100_000
-#: Pairs of neighbouring pieces that a worker remembers, about 150 bytes each.
+#: Pairs of neighbouring pieces that a worker remembers, about 100 bytes each.
 PAIRS = 400_000
 SPACE = "▁"
 
@@ -51,73 +52,102 @@ class PieceCoder:
         # Where no piece reaches over a change from other signs to a space mark, ids never do either.
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id)
         self._stretch = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        # For each piece that merging its own text gives, the pieces before it that would stay apart from it.
-        self._beside: dict[str, dict[str | None, bool]] = {p: {None: True} for p in self.id if self.merge(p) == [p]}
-        self._pairs = 0
+        # All pieces that merging their own text gives, found at once wherever they end in a text.
+        self._ends = ahocorasick.Automaton()
+        # The parts at both edges of each such piece, smallest first, with the score of the merge that takes each in.
+        self._first: dict[int, list[tuple[str, float]]] = {}
+        self._last: dict[int, list[tuple[str, float]]] = {}
+        for piece in sorted(self.id, key=len):
+            if self.merge(piece) == [piece]:
+                i, score = self.id[piece], self.score[piece]
+                self._ends.add_word(piece, (i, len(piece)))
+                head, tail = [], []
+                if len(piece) > 1:
+                    left, right = self.merge(piece, 2)
+                    head = [*self._first[self.id[left]][:-1], (left, score)]
+                    tail = [*self._last[self.id[right]][:-1], (right, score)]
+                self._first[i], self._last[i] = [*head, (piece, -np.inf)], [*tail, (piece, -np.inf)]
+        self._ends.make_automaton()
+        # Whether a piece stays apart from the one before it, by both ids.
+        self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces of a short text by merging the best-scored neighbours, leftmost first."""
+    def merge(self, text: str, until: int = 1) -> list[str]:
+        """Pieces of a short text by merging the best-scored neighbours, leftmost first, until so many are left."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > until:
             best = max(range(len(parts) - 1), key=lambda i: self.score.get(parts[i] + parts[i + 1], -np.inf))
             if parts[best] + parts[best + 1] not in self.score:
                 break
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
-    def _fits(self, before: str, piece: str) -> bool:
-        """Would merging leave the piece standing next to the one before?"""
-        if self._pairs >= PAIRS:
-            for beside in self._beside.values():
-                beside.clear()
-                beside[None] = True
-            self._pairs = 0
-        self._pairs += 1
-        fits = self._beside[piece][before] = self.merge(before + piece) == [before, piece]
+    def fits(self, before: int, piece: int) -> bool:
+        """Would merging leave the piece standing next to the one before?
+
+        The parts at their common edge grow in order of score, as a piece
+        scores below its parts. The two merge into something else if at some
+        moment the parts that meet there form a piece that scores higher than
+        the next merge of either; of equal ones, the leftmost comes first.
+        """
+        left, right = iter(self._last[before]), iter(self._first[piece])
+        (a, until_a), (b, until_b) = next(left), next(right)
+        while (joined := self.score.get(a + b)) is None or joined <= until_a or joined < until_b:
+            if until_a == until_b == -np.inf:
+                return True
+            if until_a >= until_b:
+                a, until_a = next(left)
+            else:
+                b, until_b = next(right)
+        return False
+
+    def _fits(self, before: int, piece: int) -> bool:
+        if len(self._apart) >= PAIRS:
+            self._apart.clear()
+        fits = self._apart[before << 32 | piece] = self.fits(before, piece)
         return fits
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of the text, in lists that are final when they appear."""
-        # For every end in the window, the piece that ends there; a sign without a piece has None.
-        last: dict[int, str | None] = {0: None}
-        done = 0
-        known, reach = self._beside, self.reach
-        for end in range(1, len(text) + 1):
-            last[end] = None
-            for start in range(end - 1, (done if end - done < reach else end - reach) - 1, -1):
-                piece = text[start:end]
-                if piece not in known:
-                    continue
-                before = last[start]
-                fits = known[piece].get(before)
-                if fits or (fits is None and self._fits(before, piece)):
-                    last[end] = piece
-                    break
-            if end - done >= 4 * reach:
-                ends = set(range(end - reach + 1, end + 1))
+        # For every end in the window, the piece that ends there; none where a sign has no piece.
+        last: dict[int, tuple[int, int]] = {}
+        done, apart, due = 0, self._apart, 4 * self.reach
+        for at, found in self._ends.iter(text):
+            if at >= due:
+                # Later pieces begin at one of these ends, all of which are settled.
+                ends = set(range(at + 1 - self.reach, at + 1))
                 while len(ends) > 1:
                     furthest = max(ends)
                     ends.remove(furthest)
-                    ends.add(furthest - len(last[furthest] or " "))
+                    ends.add(furthest - (last[furthest][1] if furthest in last else 1))
                 (meet,) = ends
                 if meet > done:
                     yield self._path(text, last, done, meet)
                     last = {i: piece for i, piece in last.items() if i >= meet}
                     done = meet
+                due = at + self.reach
+            if at + 1 in last:
+                continue
+            before = last.get(at + 1 - found[1])
+            if before is not None:
+                fits = apart.get(before[0] << 32 | found[0])
+                if not (self._fits(before[0], found[0]) if fits is None else fits):
+                    continue
+            last[at + 1] = found
         yield self._path(text, last, done, len(text))
 
-    def _path(self, text: str, last: dict[int, str | None], start: int, end: int) -> list[int]:
+    def _path(self, text: str, last: dict[int, tuple[int, int]], start: int, end: int) -> list[int]:
         """Ids between two positions that the best path visits."""
         out: list[int] = []
         while end > start:
-            piece = last[end]
-            if piece is None:
-                out += [self.byte[b] for b in reversed(text[end - 1].encode())]
+            if end in last:
+                piece, size = last[end]
+                out.append(piece)
+                end -= size
             else:
-                out.append(self.id[piece])
-            end -= len(piece or " ")
+                out += [self.byte[b] for b in reversed(text[end - 1].encode())]
+                end -= 1
         return out[::-1]
 
     def encode(self, text: str) -> bytes:

@@ -31,7 +31,7 @@ _TERM = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 #: Counts that a task holds before it passes them on.
 HELD_COUNTS = 1_000_000
 #: Shares (sources times terms) that are compared in one task.
-BLOCK_SHARES = 1 << 20
+BLOCK_SHARES = 1 << 17
 _KEY = ["lang", "source", "term"]
 _COUNTS = "lang string, source string, term string, n long, docs long"
 

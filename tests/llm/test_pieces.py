@@ -3,7 +3,7 @@
 import os
 import random
 
-from matchlens.llm.pieces import MODEL, PieceCoder, decode_pieces, encode_pieces
+from matchlens.llm.pieces import MODEL, PieceCoder, decode_pieces, encode_pieces, round_trip
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
@@ -26,6 +26,15 @@ def test_matches_library():
         assert coder.decode(ids) == text
 
 
+def test_neighbours_stay_apart_as_merging_says():
+    coder, rng = PieceCoder(PATH), random.Random(1)
+    pieces = [p for p in coder.id if coder.merge(p) == [p]]
+    pieces += [p for p in pieces if len(set(p)) == 1] * 50
+    for _ in range(40_000):
+        pair = rng.choices(pieces, k=2)
+        assert coder.fits(coder.id[pair[0]], coder.id[pair[1]]) == (coder.merge("".join(pair)) == pair), pair
+
+
 def test_ids_become_final_while_the_text_is_read():
     coder = PieceCoder(PATH)
     parts = list(coder.stream("internationalisation" * 200))
@@ -38,3 +47,13 @@ def test_round_trip_of_a_table(spark):
     back = decode_pieces(encode_pieces(docs, PATH), PATH).collect()
     assert sorted((r.doc_id, r.text) for r in back) == sorted((i, text or "") for i, text, _ in rows)
     assert encode_pieces(docs.limit(0), PATH).count() == 0
+
+
+def test_registered_round_trip(spark):
+    texts = [*_texts()[:50], None, "a\u2581b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {r.doc_id: r.ids for r in encode_pieces(docs, PATH).collect()}
+    got = round_trip(docs, PATH).collect()
+    assert {r.doc_id: r.ids for r in got} == want
+    # A space mark in a text comes back as a space.
+    assert [r.doc_id for r in got if not r.restored] == [len(texts) - 1]

@@ -20,6 +20,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ from matchlens.llm.text import all_chunks
 MODEL = "piece_bpe_32k.model"
 #: Stretches of text that a worker remembers, about 250 bytes each. Up to twice as many stay, as those met
 #: again outlive the others.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
+#: Words and other parts of stretches that a worker remembers, about 250 bytes each.
+PARTS = 150_000
 #: Pairs of neighbouring pieces that a worker remembers, about 100 bytes each.
 PAIRS = 400_000
 SPACE = "▁"
@@ -52,6 +55,14 @@ class PieceCoder:
         # Where no piece reaches over a change from other signs to a space mark, ids never do either.
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id)
         self._stretch = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        # The same holds between letters and other signs in most models, so that words are met again without
+        # the commas and brackets around them.
+        mixed = regex.compile(rf"\p{{L}}[^\p{{L}}]|[^\p{{L}}{SPACE}]\p{{L}}")
+        mixing = crossing or any(map(mixed.search, self.id))
+        self._parts = regex.compile(
+            ".+" if mixing else rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+", regex.DOTALL
+        )
+        self._part = lru_cache(PARTS)(lambda part: array("i", chain.from_iterable(self.stream(part))).tobytes())
         # All pieces that merging their own text gives, found at once wherever they end in a text.
         self._ends = ahocorasick.Automaton()
         # The parts at both edges of each such piece, smallest first, with the score of the merge that takes each in.
@@ -159,7 +170,7 @@ class PieceCoder:
         stretches = self._stretch.findall(SPACE + text.replace(" ", SPACE))
         for stretch in set(stretches).difference(self._known):
             ids = self._older.get(stretch)
-            self._known[stretch] = ids or array("i", chain.from_iterable(self.stream(stretch))).tobytes()
+            self._known[stretch] = ids or b"".join(map(self._part, self._parts.findall(stretch)))
         return b"".join(map(self._known.__getitem__, stretches))
 
     def decode(self, ids: list[int]) -> str:

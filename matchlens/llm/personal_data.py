@@ -2,11 +2,12 @@
 
 Four kinds of protected entities are found by pattern: mail addresses, IP
 addresses, payment cards and phone numbers. The words around them are looked
-at as well. How strongly a word reveals an entity is estimated from
-co-occurrence in the whole corpus: of the documents that hold the word, the
-share that also holds one and the same entity. Words above a threshold, seen
-in enough documents, are generalised like the entity wherever they stand,
-also in documents without it.
+at as well. How much a word tells about an entity is estimated from
+co-occurrence in the whole corpus, in which equal texts count once: most of
+the texts that hold the word also hold the entity, and the two meet several
+times as often as they would by chance. An entity found in a large share of
+all texts therefore has no revealing words. Words that tell enough are
+generalised like the entity wherever they stand, also in documents without it.
 
 Everything is a column expression. A text is read by splitting it at the
 matches, so positions are sums of lengths and count code points.
@@ -32,6 +33,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"\p{L}+"
+#: Matches of a text that are handled together. Arrays and texts are copied when they grow or are cut, so long ones
+#: are treated in blocks of this many.
+BLOCK = 256
 
 
 def _is_email(found: Column) -> Column:
@@ -54,44 +58,61 @@ def _is_phone(found: Column) -> Column:
 _VALID = {"email": _is_email, "ip": _is_ip, "card": _is_card, "phone": _is_phone}
 
 
-def spans(text: Column, pattern: str, valid: Callable[[Column], Column] = _is_email) -> Column:
-    """Start, end (exclusive) and text of the valid matches, leftmost first, never overlapping."""
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    last = F.greatest(F.floor((F.size(items) - 1) / BLOCK), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
 
-    def step(state: Column, part: Column) -> Column:
-        found = part["found"]
-        start = state["at"] + F.length(part["gap"])
-        span = F.struct(start.alias("start"), (start + F.length(found)).alias("end"), found.alias("found"))
-        # The last gap has no match after it.
-        keep = F.coalesce(valid(found), F.lit(False))
-        return F.struct(
-            (start + F.coalesce(F.length(found), F.lit(0))).alias("at"),
-            F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
+
+def _running(items: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """0, then the results of step after each item."""
+
+    def fill(begin: Column, block: Column) -> Column:
+        done = F.aggregate(block, F.array(begin), lambda done, x: F.array_append(done, step(F.element_at(done, -1), x)))
+        return F.slice(done, 2, BLOCK)
+
+    def fill_all(items: Column) -> Column:
+        return F.aggregate(
+            _blocks(items),
+            F.array(F.array(F.lit(0))),
+            lambda done, block: F.array_append(done, fill(F.element_at(F.flatten(F.slice(done, -1, 1)), -1), block)),
         )
 
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    parts = F.arrays_zip(
+    return F.when(F.size(items) > 0, F.flatten(_let(items, fill_all))).otherwise(F.array(F.lit(0)))
+
+
+def _cut(text: Column, pattern: str) -> Column:
+    """The matches of a pattern, each with the gap before it; the last gap has no match."""
+    return F.arrays_zip(
         F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")
     )
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
 
 
-def _blanked(text: Column, found: Column) -> Column:
-    """text with spaces in place of the spans, so that all other words keep their positions."""
+def spans(text: Column, pattern: str, valid: Callable[[Column], Column] = _is_email) -> Column:
+    """Start, end (exclusive) and text of the valid matches, leftmost first, never overlapping."""
+
+    def located(parts: Column) -> Column:
+        ends = _running(parts, lambda at, p: at + F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0)))
+        placed = F.zip_with(parts, F.slice(ends, 2, F.size(parts)), lambda p, end: F.struct(
+            (end - F.length(p["found"])).alias("start"), end.alias("end"), p["found"].alias("found")
+        ))
+        return F.filter(placed, lambda s: F.coalesce(valid(s["found"]), F.lit(False)))
 
-    def step(state: Column, span: Column) -> Column:
-        start = F.greatest(state["at"], span["start"])
-        before = F.substring(text, state["at"] + 1, start - state["at"])
-        return F.struct(
-            F.greatest(start, span["end"]).alias("at"),
-            F.concat(state["out"], before, F.repeat(F.lit(" "), F.greatest(span["end"] - start, F.lit(0)))).alias("out"),
-        )
+    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    return _let(_cut(text, pattern), lambda parts: F.when(F.size(parts) > 1, located(parts)).otherwise(none))
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
 
-    blank = F.aggregate(F.array_sort(found), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    return F.when(F.size(found) > 0, blank).otherwise(text)
+def _words_only(text: Column) -> Column:
+    """text with spaces in place of mail addresses, the only entities with letters, so that words keep their positions."""
+    blank = F.transform(
+        _cut(text, PATTERNS["email"]),
+        lambda p: F.concat(p["gap"], F.repeat(F.lit(" "), F.coalesce(F.length(p["found"]), F.lit(0)))),
+    )
+    return F.when(F.contains(text, F.lit("@")), F.array_join(blank, "")).otherwise(text)
 
 
 def _entities(text: Column) -> Column:
@@ -99,56 +120,63 @@ def _entities(text: Column) -> Column:
     return F.struct(*(spans(text, pattern, _VALID[kind]).alias(kind) for kind, pattern in PATTERNS.items()))
 
 
-def revealing_terms(held: DataFrame, min_docs: int, threshold: float) -> DataFrame:
+def revealing_terms(held: DataFrame, min_docs: int, threshold: float, min_lift: float) -> DataFrame:
     """Terms that reveal an entity.
 
-    held has row, terms and entities of every document. A term counts if
-    min_docs rows or more hold it together with one entity, and these are
-    threshold or more of all the rows that hold the term.
+    held has terms and entities of every distinct text. A term counts if
+    min_docs texts or more hold it together with one entity, these are
+    threshold or more of all texts that hold the term, and at least min_lift
+    times as many as if the two met by chance.
     """
-    each = held.select("row", "terms", F.explode("entities").alias("entity"))
-    # An entity in fewer documents can't be together with any term in enough of them.
-    common = each.groupBy("entity").agg(F.count_distinct("row").alias("n")).where(F.col("n") >= min_docs).select("entity")
+    texts = held.agg(F.count("*").alias("texts"))
+    # A pair can't reach min_docs with a rarer entity, nor min_lift with a more common one.
+    entities = (
+        held.select(F.explode("entities").alias("entity"))
+        .groupBy("entity")
+        .agg(F.count("*").alias("entity_texts"))
+        .where(F.col("entity_texts") >= min_docs)
+        .join(F.broadcast(texts), F.col("entity_texts") * min_lift <= F.col("texts"))
+    )
     pairs = (
-        each.join(common, "entity")
-        .select("row", "entity", F.explode("terms").alias("term"))
-        .groupBy("term", "entity")
-        .agg(F.count_distinct("row").alias("together"))
+        held.select("terms", F.explode("entities").alias("entity"))
+        .join(entities, "entity")
+        .select("entity", "entity_texts", "texts", F.explode("terms").alias("term"))
+        .groupBy("term", "entity", "entity_texts", "texts")
+        .agg(F.count("*").alias("together"))
         .where(F.col("together") >= min_docs)
     )
-    most = pairs.groupBy("term").agg(F.max("together").alias("together"))
     counts = held.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    return most.join(counts, "term").where(F.col("together") >= threshold * F.col("n")).select("term")
+    by_chance = F.col("n") * F.col("entity_texts") / F.col("texts")
+    return (
+        pairs.join(counts, "term")
+        .where((F.col("together") >= threshold * F.col("n")) & (F.col("together") >= min_lift * by_chance))
+        .select("term")
+        .distinct()
+    )
 
 
-def _annotated(docs: DataFrame, min_docs: int, threshold: float) -> DataFrame:
+def _annotated(docs: DataFrame, min_docs: int, threshold: float, min_lift: float) -> DataFrame:
     """docs with one more column, _personal_data: the spans of each kind and of revealing terms."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "personal-data")
     text = F.coalesce(F.col("text"), F.lit(""))
-    row = F.xxhash64("doc_id", "text")
-
-    def every(e: str) -> Column:
-        return F.concat(*(F.col(f"{e}.{kind}") for kind in PATTERNS))
-
-    words = F.array_distinct(F.regexp_extract_all(_blanked(F.col("text"), F.col("every")), F.lit(TERM), F.lit(0)))
+    # Should two texts ever share a hash, one of them only stays out of the counts.
+    row = F.xxhash64(text)
+    words = F.array_distinct(F.regexp_extract_all(_words_only(text), F.lit(TERM), F.lit(0)))
+    entities = F.concat(*(F.col(f"e.{kind}.found") for kind in PATTERNS))
     docs.select(row.alias("row"), text.alias("text"), _entities(text).alias("e")).select(
-        "row", "text", every("e").alias("every")
-    ).select(
         "row",
         F.array_distinct(F.transform(words, F.lower)).alias("terms"),
-        F.array_distinct(F.col("every.found")).alias("entities"),
-    ).write.parquet(f"{folder}/held")
+        F.array_distinct(entities).alias("entities"),
+    ).dropDuplicates(["row"]).write.parquet(f"{folder}/held")
     held = spark.read.parquet(f"{folder}/held")
-    revealing_terms(held, min_docs, threshold).write.parquet(f"{folder}/revealing")
+    revealing_terms(held, min_docs, threshold, min_lift).write.parquet(f"{folder}/revealing")
     # Read from files, so Spark knows their sizes when it chooses how to join the words and texts with them.
     revealing = spark.read.parquet(f"{folder}/revealing")
     held.select(F.col("row").alias("_pd_row"), F.explode("terms").alias("term")).join(revealing, "term").groupBy(
         "_pd_row"
     ).agg(F.collect_set("term").alias("_pd_terms")).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
-    marked = spans(
-        _blanked(text, every("_pd_e")), TERM, lambda word: F.array_contains(F.col("_pd_terms"), F.lower(word))
-    )
+    marked = spans(_words_only(text), TERM, lambda word: F.array_contains(F.col("_pd_terms"), F.lower(word)))
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
     kinds = [F.col(f"_pd_e.{kind}").alias(kind) for kind in PATTERNS]
     term = F.when(F.col("_pd_terms").isNotNull(), marked).otherwise(none).alias("term")
@@ -168,12 +196,14 @@ def _listed(kinds: list[str]) -> Column:
     return F.array_join(F.concat(*map(one, kinds)), ",")
 
 
-def find_personal_data(docs: DataFrame, min_docs: int = 3, threshold: float = 0.5) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, min_docs: int = 3, threshold: float = 0.5, min_lift: float = 4.0
+) -> DataFrame:
     """doc_id and _personal_data, the spans of every kind and of revealing terms, for each row of docs.
 
     A null or empty text has no spans. Repeated rows are each reported.
     """
-    return _annotated(docs, min_docs, threshold).select("doc_id", "_personal_data")
+    return _annotated(docs, min_docs, threshold, min_lift).select("doc_id", "_personal_data")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,24 +218,42 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def remove_personal_data(docs: DataFrame, min_docs: int = 3, threshold: float = 0.5) -> DataFrame:
+def _replaced(text: Column, found: Column) -> Column:
+    """text with the mark of each span in its place; spans that overlap an earlier one add no mark of their own."""
+
+    def gaps(found: Column) -> Column:
+        ends = _running(found, lambda at, s: F.greatest(at, s["end"]))
+        closing = F.array(F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("mark")))
+        return F.zip_with(ends, F.concat(found, closing), lambda at, s: F.struct(
+            at.alias("begin"), F.greatest(at, s["start"]).alias("end"), F.when(s["start"] >= at, s["mark"]).otherwise("").alias("mark")
+        ))
+
+    def joined(block: Column) -> Column:
+        begin = F.get(block, F.lit(0))["begin"]
+        part = F.substring(text, begin + 1, F.element_at(block, -1)["end"] - begin)
+        return _let(F.struct(part.alias("part"), begin.alias("begin"), block.alias("gaps")), lambda b: F.array_join(
+            F.transform(b["gaps"], lambda g: F.concat(
+                F.substring(b["part"], g["begin"] - b["begin"] + 1, g["end"] - g["begin"]), g["mark"]
+            )), ""
+        ))
+
+    clean = _let(_let(found, gaps), lambda gaps: F.array_join(F.transform(_blocks(gaps), joined), ""))
+    return F.when(F.size(found) > 0, clean).otherwise(text)
+
+
+def remove_personal_data(
+    docs: DataFrame, min_docs: int = 3, threshold: float = 0.5, min_lift: float = 4.0
+) -> DataFrame:
     """docs with every entity and revealing term replaced by its kind, such as [email]; null stays null."""
 
     def marked(kind: str) -> Column:
         mark = F.lit(f"[{kind}]").alias("mark")
         return F.transform(f"_personal_data.{kind}", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), mark))
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], before, span["mark"])).otherwise(state["out"]).alias("out"),
-        )
-
-    def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-
     found = F.array_sort(F.concat(*map(marked, [*PATTERNS, "term"])))
-    clean = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    return _annotated(docs, min_docs, threshold).withColumn("text", clean).select(*docs.columns)
+    return (
+        _annotated(docs, min_docs, threshold, min_lift)
+        .withColumn("_pd_found", found)
+        .withColumn("text", _replaced(F.col("text"), F.col("_pd_found")))
+        .select(*docs.columns)
+    )

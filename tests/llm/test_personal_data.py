@@ -53,13 +53,13 @@ def test_matches_plain_search(spark):
 
 def test_revealing_words_are_generalised(spark):
     rows = [(i, f"{'abcd'[i] * 5} ask zorblatt jo@mail.example or so", "x") for i in range(4)]
-    rows += [(10 + i, "ask anyone or so", "x") for i in range(20)] + [(99, None, "x"), (98, "", "x"), (0, *rows[0][1:])]
+    rows += [(10 + i, f"ask anyone or so {i}", "x") for i in range(20)] + [(99, None, "x"), (98, "", "x"), (0, *rows[0][1:])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, _found string")
     clean = remove_personal_data(docs)
     assert clean.columns == docs.columns
     texts = sorted((r.doc_id, r.text) for r in clean.collect() if r.text)
     assert texts[0] == texts[1] == (0, "aaaaa ask [term] [email] or so")
-    assert texts[-1] == (98, "") or texts[-1] == (29, "ask anyone or so")
+    assert texts[-1] == (98, "") or texts[-1] == (29, "ask anyone or so 19")
     assert clean.count() == len(rows)
     assert remove_personal_data(docs.limit(0)).count() == 0
 
@@ -67,10 +67,49 @@ def test_revealing_words_are_generalised(spark):
 def test_revealing_words_are_generalised_wherever_they_stand(spark):
     # The name and address are made up for the test.
     filler = "this is what we all have to say about it " * 5
-    rows = [(i, f"Zorblatt wrote: {filler} zorblatt@mail.example {filler} ZORBLATT") for i in range(4)]
-    rows += [(4, "zorblatt was here"), *((10 + i, filler) for i in range(20))]
+    rows = [(i, f"Zorblatt wrote: {filler} zorblatt@mail.example {filler} ZORBLATT {i}") for i in range(4)]
+    rows += [(4, "zorblatt was here"), *((10 + i, f"{i} {filler}") for i in range(20))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     texts = {r.doc_id: r.text for r in remove_personal_data(docs).collect()}
-    assert texts[0] == f"[term] [term]: {filler} [email] {filler} [term]"
+    assert texts[0] == f"[term] [term]: {filler} [email] {filler} [term] 0"
     assert texts[4] == "[term] was here"
-    assert texts[10] == filler
+    assert texts[10] == f"0 {filler}"
+
+
+def _revealing(texts, min_docs=3, threshold=0.5, min_lift=4.0):
+    """Terms that reveal an entity, by comparing every term with every entity."""
+    held = []
+    for text in set(t or "" for t in texts):
+        entities = {text[a:b] for kind in PLAIN for a, b in _spans(text, kind)}
+        words = re.sub(PLAIN["email"], " ", text)
+        held.append((set(re.findall(r"[^\W\d_]+", words.lower())), entities))
+    terms, entities = (set().union(*(h[i] for h in held)) for i in (0, 1))
+    out = set()
+    for t in terms:
+        n = sum(t in h[0] for h in held)
+        for e in entities:
+            common, both = sum(e in h[1] for h in held), sum(t in h[0] and e in h[1] for h in held)
+            if both >= max(min_docs, threshold * n) and both * len(held) >= min_lift * n * common:
+                out.add(t)
+    return out
+
+
+def test_common_entities_reveal_nothing_and_terms_equal_plain_count(spark):
+    # Names and addresses are made up for the test.
+    rng = random.Random(8)
+    words = [a + b for a in ("ka", "mo", "ti", "ru") for b in ("lan", "ber", "sol", "dim", "fex")]
+    texts = [" ".join(rng.choices(words, k=6)) + (" write to office@all.example" if i % 10 < 7 else "") for i in range(100)]
+    texts += [f"{rng.choice(words)} Quillon {quiet} quillon@rare.example" for quiet in words[:5]] + texts[:30] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r._personal_data.term for r in find_personal_data(docs).collect()}
+    want = _revealing(texts)
+    assert "quillon" in want and not want & {*words, "write", "to"}
+    for i, text in enumerate(texts):
+        assert [s.found.lower() for s in got[i]] == [w for w in re.findall(r"[^\W\d_]+", re.sub(PLAIN["email"], " ", text.lower())) if w in want]
+
+
+def test_many_matches_in_one_text(spark):
+    # Addresses are made up for the test.
+    text = "é " + " ".join(f"u{i}@mail.example then" for i in range(40_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert remove_personal_data(docs).first().text == "é " + " ".join(["[email] then"] * 40_000)

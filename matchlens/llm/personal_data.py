@@ -32,7 +32,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Signs without which a text holds nothing of a kind, so that most texts need not be searched for it.
+NEEDED = {"email": "@", "phone": "+"}
 TERM = r"\p{L}+"
+_NO_SPANS = "array<struct<start:int,end:int,found:string>>"
 #: Matches of a text that are handled together. Arrays and texts are copied when they grow or are cut, so long ones
 #: are treated in blocks of this many.
 BLOCK = 256
@@ -102,7 +105,7 @@ def spans(text: Column, pattern: str, valid: Callable[[Column], Column] = _is_em
         ))
         return F.filter(placed, lambda s: F.coalesce(valid(s["found"]), F.lit(False)))
 
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    none = F.array().cast(_NO_SPANS)
     return _let(_cut(text, pattern), lambda parts: F.when(F.size(parts) > 1, located(parts)).otherwise(none))
 
 
@@ -117,7 +120,20 @@ def _words_only(text: Column) -> Column:
 
 def _entities(text: Column) -> Column:
     """A struct with the spans of each kind."""
-    return F.struct(*(spans(text, pattern, _VALID[kind]).alias(kind) for kind, pattern in PATTERNS.items()))
+
+    def found(kind: str, pattern: str) -> Column:
+        possible = F.contains(text, F.lit(NEEDED.get(kind, "")))
+        return F.when(possible, spans(text, pattern, _VALID[kind])).otherwise(F.array().cast(_NO_SPANS)).alias(kind)
+
+    return F.struct(*(found(kind, pattern) for kind, pattern in PATTERNS.items()))
+
+
+def _distinct_texts(held: DataFrame, folder: str) -> DataFrame:
+    """The first row of each text; only keys are compared, so that the words of all texts need not be shuffled."""
+    keys = held.select("row", "id")
+    several = keys.groupBy("row").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    keys.join(several, "row").where("id > first").select("id").write.parquet(f"{folder}/copies")
+    return held.join(held.sparkSession.read.parquet(f"{folder}/copies"), "id", "left_anti")
 
 
 def revealing_terms(held: DataFrame, min_docs: int, threshold: float, min_lift: float) -> DataFrame:
@@ -167,8 +183,9 @@ def _annotated(docs: DataFrame, min_docs: int, threshold: float, min_lift: float
         "row",
         F.array_distinct(F.transform(words, F.lower)).alias("terms"),
         F.array_distinct(entities).alias("entities"),
-    ).dropDuplicates(["row"]).write.parquet(f"{folder}/held")
-    held = spark.read.parquet(f"{folder}/held")
+        F.monotonically_increasing_id().alias("id"),
+    ).write.parquet(f"{folder}/held")
+    held = _distinct_texts(spark.read.parquet(f"{folder}/held"), folder)
     revealing_terms(held, min_docs, threshold, min_lift).write.parquet(f"{folder}/revealing")
     # Read from files, so Spark knows their sizes when it chooses how to join the words and texts with them.
     revealing = spark.read.parquet(f"{folder}/revealing")
@@ -177,7 +194,7 @@ def _annotated(docs: DataFrame, min_docs: int, threshold: float, min_lift: float
     ).agg(F.collect_set("term").alias("_pd_terms")).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
     marked = spans(_words_only(text), TERM, lambda word: F.array_contains(F.col("_pd_terms"), F.lower(word)))
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    none = F.array().cast(_NO_SPANS)
     kinds = [F.col(f"_pd_e.{kind}").alias(kind) for kind in PATTERNS]
     term = F.when(F.col("_pd_terms").isNotNull(), marked).otherwise(none).alias("term")
     return (

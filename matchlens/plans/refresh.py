@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import model as tier_model
 from matchlens.operators.sampling import DEFAULT_SIZE
@@ -16,6 +17,19 @@ from matchlens.session import new_run_dir
 from matchlens.sources.collection import ReplayCollection
 
 
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Where the newest saved models and their population are, or None before the first refresh.
+
+    The population is written last, so a version without one was never finished.
+    """
+    try:
+        files = spark.read.parquet(f"{folder.rstrip('/')}/versions/*/population").inputFiles()
+    except AnalysisException:
+        return None
+    numbers = [int(file.split("/versions/")[-1].split("/")[0]) for file in files]
+    return f"{folder.rstrip('/')}/versions/{max(numbers)}" if numbers else None
+
+
 def refresh_models(
     spark: SparkSession, data_dir: str, folder: str | None = None, split_size: int = DEFAULT_SIZE
 ) -> DataFrame:

@@ -51,6 +51,10 @@ class ReplayCollection:
     def ids(self, except_batch: int | None = None) -> DataFrame:
         return self.read(except_batch).select("id").where(F.col("id").isNotNull())
 
+    def ids_among(self, ids: DataFrame, except_batch: int | None = None) -> DataFrame:
+        """Those of ``ids`` that are stored."""
+        return self.ids(except_batch).join(ids.select("id").distinct(), "id", "left_semi")
+
     def append(self, docs: DataFrame, batch: int) -> None:
         """Write one batch's documents as its own part, replacing an earlier attempt."""
         cols = [F.col(f.name) for f in REPLAY.fields]
@@ -69,7 +73,7 @@ def append_new_replays(incoming: DataFrame, collection: ReplayCollection, batch:
 
     cols = [f.name for f in REPLAY.fields]
     fresh = incoming.where(F.col("id").isNotNull())
-    seen = collection.ids(except_batch=batch).join(fresh.select("id").distinct(), "id", "left_semi")
+    seen = collection.ids_among(fresh, except_batch=batch)
     new = dedupe_collection(fresh.select(*cols).join(seen.distinct(), "id", "left_anti"), cols)
     collection.append(new, batch)
     return collection.appended().where(F.col(BATCH) == batch).drop(BATCH)

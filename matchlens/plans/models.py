@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.operators import importance, reports
 from matchlens.operators import model as tier_model
-from matchlens.operators import reports
 from matchlens.operators.features import gate_incomplete
 from matchlens.operators.sampling import fraction_cut
 from matchlens.operators.scoring import analyse, kept_features, null_rates
@@ -49,6 +49,14 @@ def _fit_one(cut: DataFrame, playlist: str, features: list[str]):
     return tm, report
 
 
+def train_rows(m: MatchData) -> DataFrame:
+    """Train rows of the modelled playlists with their model input; ``cut`` marks the held-out quarter."""
+    train = _gated(m, m.train.where(F.col("playlist_id").isin(RANKED_PLAYLISTS))).select(
+        "replay_id", "slot", "playlist_id", "tier", "model_input"
+    )
+    return fraction_cut(train, ["playlist_id"], ["replay_id", "slot"], HOLDOUT)
+
+
 def fit_models(m: MatchData) -> tuple[dict, DataFrame]:
     """Fit one forest per modelled playlist on 75% of its train rows; report the holdout.
 
@@ -56,10 +64,7 @@ def fit_models(m: MatchData) -> tuple[dict, DataFrame]:
     threads so the cluster runs them side by side.
     """
     spark = m.spark
-    train = _gated(m, m.train.where(F.col("playlist_id").isin(RANKED_PLAYLISTS))).select(
-        "replay_id", "slot", "playlist_id", "tier", "model_input"
-    )
-    cut = fraction_cut(train, ["playlist_id"], ["replay_id", "slot"], HOLDOUT).cache()
+    cut = train_rows(m).cache()
     manifest = m.manifest
     with ThreadPoolExecutor(max_workers=max(1, len(manifest))) as pool:
         done = list(pool.map(lambda item: _fit_one(cut, *item), manifest.items()))
@@ -91,6 +96,14 @@ def train_tier_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statistics each playlist's model relies on, by how its error grows when one is permuted."""
+    m = MatchData(spark, data_dir)
+    models, report = trained_models(m)
+    held_out = written(train_rows(m).where("cut").drop("cut"), new_run_dir(spark, "feature_importance"))
+    return importance.feature_importance(held_out, models, report)
+
+
 def gate_incomplete_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing model features per player, the scoring gate and the filled model input."""
     m = MatchData(spark, data_dir)

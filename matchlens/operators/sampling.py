@@ -15,6 +15,8 @@ from matchlens.functions import seeded_md5
 POPULATION, TEST, TRAIN = "population", "test", "train"
 DEFAULT_SIZE = 3000
 DEFAULT_SEED = 42
+#: Sampled keys that are broadcast at most, about 100 bytes each.
+BROADCAST_ROWS = 1_000_000
 
 
 def distinct_count(df: DataFrame, column: str) -> int:
@@ -56,9 +58,18 @@ def rank_within_strata(
     return rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= limit)
 
 
-def label_splits(rows: DataFrame, ranked: DataFrame, keys: list[str], quota: int) -> DataFrame:
-    """Join the leading positions back: first quota 'population', next quota 'test', rest 'train'."""
-    labelled = rows.join(ranked.select(*keys, "rn"), keys, "left")
+def label_splits(
+    rows: DataFrame, ranked: DataFrame, keys: list[str], quota: int, strata: int | None = None
+) -> DataFrame:
+    """Join the leading positions back: first quota 'population', next quota 'test', rest 'train'.
+
+    With the number of strata given, the most positions there can be are
+    known; if these are few, they are broadcast and the rows stay where they are.
+    """
+    ranked = ranked.select(*keys, "rn")
+    if strata is not None and strata * 2 * quota <= BROADCAST_ROWS:
+        ranked = F.broadcast(ranked)
+    labelled = rows.join(ranked, keys, "left")
     split = (
         F.when(F.col("rn") <= quota, F.lit(POPULATION))
         .when(F.col("rn") <= 2 * quota, F.lit(TEST))
@@ -67,25 +78,37 @@ def label_splits(rows: DataFrame, ranked: DataFrame, keys: list[str], quota: int
     return labelled.withColumn("split", split).drop("rn")
 
 
-def player_splits(
-    players: DataFrame, size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Stratified player splits over rows with a tier and playlist; adds ``split``.
+def leading_players(rows: DataFrame, quota: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Key, stratum and position (``rn``) of the first two quotas of player rows in each stratum.
 
     Order within a stratum: MD5 of ``'<seed>:' + id`` (null id last), then
-    ``id``, ``replay_id``, ``slot``. A short stratum fills population first.
+    ``id``, ``replay_id``, ``slot``.
     """
-    rows = players.where(F.col("tier").isNotNull() & F.col("playlist_id").isNotNull())
-    quota = quota_for(distinct_count(rows, "tier"), size)
     order = [
         seeded_md5(seed, "id").asc_nulls_last(), F.col("id").asc_nulls_last(),
         F.col("replay_id").asc(), F.col("slot").asc(),
     ]
-    keys = ["replay_id", "slot"]
-    ranked = rank_within_strata(
-        rows.select(*keys, "id", "playlist_id", "tier"), ["playlist_id", "tier"], order, 2 * quota
-    )
-    return label_splits(rows, ranked, keys, quota)
+    keys = rows.select("replay_id", "slot", "id", "playlist_id", "tier")
+    return rank_within_strata(keys, ["playlist_id", "tier"], order, 2 * quota)
+
+
+def ranked_rows(players: DataFrame) -> DataFrame:
+    """Player rows with a tier and playlist, the only ones that take part in splits."""
+    return players.where(F.col("tier").isNotNull() & F.col("playlist_id").isNotNull())
+
+
+def player_splits(
+    players: DataFrame, size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Stratified player splits over rows with a tier and playlist; adds ``split``.
+
+    See ``leading_players`` for the order within a stratum. A short stratum
+    fills population first.
+    """
+    rows = ranked_rows(players)
+    tiers, strata = rows.select("tier", "playlist_id").distinct().agg(F.count_distinct("tier"), F.count("*")).first()
+    quota = quota_for(tiers, size)
+    return label_splits(rows, leading_players(rows, quota, seed), ["replay_id", "slot"], quota, strata)
 
 
 def match_splits(

@@ -12,6 +12,7 @@ from matchlens.plans.context import MatchData
 from matchlens.plans.sql import KEPT, PLAYERS, SPLITS, instant, with_ctes
 from matchlens.schema import NUMERIC_STAT_COLUMNS, STAT_COLUMNS
 from matchlens.session import new_run_dir
+from matchlens.sources.history import STATISTICS, RankHistory
 from matchlens.sources.tables import written
 
 
@@ -271,3 +272,10 @@ agg AS (SELECT player_id, count(DISTINCT replay_id) AS n_matches,
   coalesce(list_sort(list_distinct(list(name) FILTER (WHERE name IS NOT NULL))), []) AS names
   FROM pr GROUP BY player_id)
 SELECT a.*, r.replay_id AS last_replay_id FROM agg a JOIN ranked r USING (player_id) WHERE r.rn = 1"""
+
+
+def rank_stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How score and speed at each rank develop: four weeks up to every day, from daily summaries."""
+    history = RankHistory(spark, new_run_dir(spark, "rank_stat_history"))
+    history.add(MatchData(spark, data_dir).unnest_players(stats=list(STATISTICS.values())), 0)
+    return history.trailing()

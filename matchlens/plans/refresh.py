@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import model as tier_model
+from matchlens.operators.players import extract_players
 from matchlens.operators.sampling import DEFAULT_SIZE
 from matchlens.plans.context import MatchData
 from matchlens.plans.feed import collect_into
 from matchlens.plans.models import trained_models
 from matchlens.session import new_run_dir
 from matchlens.sources.collection import ReplayCollection
+from matchlens.sources.growing import GrowingSplits
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
@@ -57,3 +59,19 @@ def refresh_models(
         "playlist_id", "n_replays", F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
         F.col("n_rows").alias("n_train"), "features", "mae", "accuracy",
     )
+
+
+def extend_player_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population, test and train rows after newly fetched matches have joined the stored ones.
+
+    The stored players are split first; those of the new matches are then
+    merged in, without sorting the stored ones again.
+    """
+    columns = ["replay_id", "slot", "id", "playlist_id", "tier"]
+    stored, folder = MatchData(spark, data_dir), new_run_dir(spark, "extend_player_splits")
+    growing = GrowingSplits(spark, f"{folder}/splits")
+    growing.add(stored.unnest_players(stats=[]).select(columns), 0)
+    collection = ReplayCollection(spark, stored.path("replays"), folder)
+    collect_into(collection, stored.table("replay_feed"), 0)
+    growing.add(extract_players(collection.appended()).select(columns), 1)
+    return growing.splits(1).select(*columns, "split")

@@ -136,7 +136,13 @@ class MatchData:
         return memo(self.spark, ("table", path), load)
 
     def players_with(self, stats: list[str] | None = None, context: list[str] | None = None):
-        """Player rows with only the given statistics (and context columns)."""
+        """Player rows with only the given statistics (and context columns).
+
+        Without statistics the documents are cheap to read, so the full player
+        table is used only if an earlier job has written it.
+        """
+        if stats == [] and not self._complete(self.cache_dir("players") + "/players"):
+            return self.unnest_players(stats, context)
         base = [c for c in self.players.columns
                 if not c.startswith("stats_") and c not in PLAYER_CONTEXT]
         return self.players.select(*base, *(STAT_COLUMNS if stats is None else stats),

@@ -8,6 +8,8 @@ from matchlens.operators import requests as req
 from matchlens.plans.context import MatchData
 from matchlens.plans.models import analysis_columns, model_analysis
 from matchlens.plans.sql import KEPT, PLAYERS, instant, with_ctes
+from matchlens.session import new_run_dir
+from matchlens.sources.tables import written
 
 
 def _resolved(m: MatchData) -> DataFrame:
@@ -43,7 +45,10 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_requested_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse each requested match once and give every answered request its player rows."""
     m = MatchData(spark, data_dir)
-    answered = req.answered_requests(_resolved(m), _last(m), m.collection(["playlist_id"]))
+    answered = written(
+        req.answered_requests(_resolved(m), _last(m), m.collection(["playlist_id"])),
+        new_run_dir(spark, "answered_requests"),
+    )
     targets = answered.select("replay_id").distinct()
     players = m.players.join(targets, "replay_id", "left_semi")
     analysed = model_analysis(m, players).select(*analysis_columns())

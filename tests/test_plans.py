@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import shutil
 import tempfile
 
 from conftest import data_dir
 
 from matchlens.operators import catalog, sampling
-from matchlens.plans import collection, players, scoring
+from matchlens.plans import collection, players, requests, scoring
 from matchlens.plans.context import MatchData
 from matchlens.sources.tables import read_replays
 
@@ -40,6 +41,14 @@ def test_player_jobs_read_only_needed_columns(spark):
     assert "stats_core_goals" in read and "stats_positioning" not in read
 
 
+def test_jobs_without_statistics_write_no_player_table(spark, tmp_path):
+    shutil.copytree(data_dir("odd"), tmp_path / "tables")
+    folder = str(tmp_path / "tables")
+    for job in (players.playlist_counts, requests.latest_replay_by_account):
+        read = " ".join(scans(job(spark, folder)))
+        assert "blue:struct" in read and "boost" not in read
+
+
 def test_no_python_evaluation(spark):
     for df in [players.peer_percentiles(spark, data_dir(FOLDER)),
                scoring.rule_tags(spark, data_dir(FOLDER)),

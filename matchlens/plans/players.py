@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators import percentiles, reports, sampling
+from matchlens.operators import percentiles, reports, sampling, strength
 
 from matchlens.operators.scoring import MAX_NULL_RATE, feature_lists, null_rates
 from matchlens.plans.context import MatchData
@@ -279,3 +279,9 @@ def rank_stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = RankHistory(spark, new_run_dir(spark, "rank_stat_history"))
     history.add(MatchData(spark, data_dir).unnest_players(stats=list(STATISTICS.values())), 0)
     return history.trailing()
+
+
+def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's strength per playlist, from the results of all stored matches."""
+    players = MatchData(spark, data_dir).players_with(stats=[])
+    return strength.player_strength(players, new_run_dir(spark, "player_strength"))

@@ -29,11 +29,11 @@ from matchlens.llm.text import all_chunks
 MODEL = "piece_bpe_32k.model"
 #: Stretches of text that a worker remembers, about 250 bytes each. Up to twice as many stay, as those met
 #: again outlive the others.
-REMEMBERED = 50_000
+REMEMBERED = 30_000
 #: Words and other parts of stretches that a worker remembers, about 250 bytes each.
-PARTS = 150_000
+PARTS = 60_000
 #: Pairs of neighbouring pieces that a worker remembers, about 100 bytes each.
-PAIRS = 400_000
+PAIRS = 100_000
 SPACE = "▁"
 
 

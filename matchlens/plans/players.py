@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators import percentiles, reports, sampling, strength
+from matchlens.operators import groups, percentiles, reports, sampling, strength
 
 from matchlens.operators.scoring import MAX_NULL_RATE, feature_lists, null_rates
 from matchlens.plans.context import MatchData
@@ -285,3 +285,33 @@ def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's strength per playlist, from the results of all stored matches."""
     players = MatchData(spark, data_dir).players_with(stats=[])
     return strength.player_strength(players, new_run_dir(spark, "player_strength"))
+
+
+def winning_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs and trios who played on one side at least twice, and how often they win together and apart."""
+    players = MatchData(spark, data_dir).players_with(stats=[])
+    return groups.winning_groups(players, new_run_dir(spark, "winning_groups"))
+
+
+WINNING_GROUPS_SQL = with_ctes(KEPT, PLAYERS) + """,
+listed AS (SELECT DISTINCT replay_id, team, player_id, winner FROM players
+  WHERE player_id IS NOT NULL AND winner IS NOT NULL),
+own AS (SELECT replay_id, player_id, bool_or(winner) AS won FROM listed GROUP BY ALL),
+met AS (
+  SELECT a.replay_id, a.player_id AS a, b.player_id AS b, NULL AS c, a.winner
+  FROM listed a JOIN listed b ON a.replay_id = b.replay_id AND a.team = b.team AND a.player_id < b.player_id
+  UNION ALL
+  SELECT a.replay_id, a.player_id, b.player_id, c.player_id, a.winner
+  FROM listed a JOIN listed b ON a.replay_id = b.replay_id AND a.team = b.team AND a.player_id < b.player_id
+  JOIN listed c ON a.replay_id = c.replay_id AND a.team = c.team AND b.player_id < c.player_id),
+once AS (SELECT a, b, c, replay_id, bool_or(winner) AS won FROM met GROUP BY ALL),
+together AS (SELECT a, b, c, count(*) AS n, count(*) FILTER (WHERE won) AS wins, list(replay_id) AS ids
+  FROM once GROUP BY a, b, c HAVING count(*) >= 2),
+apart AS (
+  SELECT t.a, t.b, t.c, avg(o.won::INT) AS rate
+  FROM (SELECT *, unnest([a, b, c]) AS member FROM together) t
+  JOIN own o ON o.player_id = t.member AND NOT list_contains(t.ids, o.replay_id)
+  GROUP BY t.a, t.b, t.c)
+SELECT t.a AS player_a, t.b AS player_b, t.c AS player_c, t.n AS n_matches, t.wins AS n_wins,
+  t.wins / t.n AS win_rate, p.rate AS apart_rate
+FROM together t LEFT JOIN apart p ON t.a = p.a AND t.b = p.b AND t.c IS NOT DISTINCT FROM p.c"""

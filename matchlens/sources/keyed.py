@@ -33,12 +33,18 @@ class KeyedTable:
         keyed = rows.where(F.col(self.key).isNotNull()).select("*", self._bucket())
         keyed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/part={part}")
 
-    def find(self, keys: DataFrame) -> DataFrame | None:
-        """Rows whose key is in ``keys``, with the ``part`` each came with; None if nothing was written yet."""
+    def read(self) -> DataFrame | None:
+        """All rows with their ``part`` and ``bucket``; None if nothing was written yet."""
         try:
-            stored = self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+
+    def find(self, keys: DataFrame) -> DataFrame | None:
+        """Rows whose key is in ``keys``, with the ``part`` each came with; None if nothing was written yet."""
+        stored = self.read()
+        if stored is None:
+            return None
         keys = keys.select(self.key).distinct()
         # At most one number for each folder comes to the driver.
         wanted = [r[0] for r in keys.select(self._bucket()).distinct().collect()]

@@ -1,11 +1,12 @@
 """Mix documents so that each source reaches its target share of the words.
 
-A source whose target is r times its size gives every document floor(r)
-certain copies. The rest is a sample without replacement by Pareto order
-sampling: each document draws a uniform number, its odds are divided by the
-odds of its inclusion probability r - floor(r), and the lowest ranks are
-taken until the source has reached its words. Inclusion therefore differs
-between sources, while each source's total stays fixed.
+Within a source longer documents are worth more repeats than short ones: the
+expected number of copies of a document grows with the binary digits of its
+word count, up to a limit, and is scaled so that the source meets its target.
+Its whole part gives certain copies. The rest is a sample without replacement
+by Pareto order sampling: each document draws a uniform number, its odds are
+divided by the odds of the document's own inclusion probability, and the
+lowest ranks are taken until the source has reached its words.
 
 The draws are hashes of the rows, so reruns agree. The rank at which a
 source stops comes from a histogram of ranks, followed by an exact running
@@ -56,11 +57,40 @@ def source_targets(
     )
 
 
+def _chances(sized: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """Per source and number of digits: certain copies and the chance of one more, beside the source's target.
+
+    ``wanted`` is the number of words that the source's sample has to bring.
+    """
+    words = sized.groupBy("source", "digits").agg(F.sum("size").alias("words"))
+    # Documents with the most digits reach the limit first; the others share what is left by their digits.
+    longest = Window.partitionBy("source").orderBy(F.desc("digits"))
+    below = longest.rowsBetween(Window.unboundedPreceding, -1)
+    whole = longest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left = F.col("target") - most * F.coalesce(F.sum("words").over(below), F.lit(0))
+    width = F.sum(F.col("words") * F.col("digits")).over(longest.rowsBetween(0, Window.unboundedFollowing))
+    copies = F.when(F.col("source_size") == 0, 0.0).otherwise(
+        F.least(F.lit(float(most)), F.coalesce(F.col("level") * F.col("digits"), F.lit(float(most))))
+    )
+    certain, rest = F.floor(F.col("expected") + 1e-9), F.col("expected") - F.col("certain")
+    return (
+        words.join(targets.alias("t"), words["source"].eqNullSafe(F.col("t.source")))
+        .select(words["source"], "digits", "words", "source_size", "target")
+        .withColumn("level", F.try_divide(left, width))
+        .withColumn("level", F.max(F.when(F.col("level") * F.col("digits") < most, F.col("level"))).over(whole))
+        .withColumn("expected", copies)
+        .withColumn("certain", certain)
+        .withColumn("chance", F.when(rest > 1e-9, rest).otherwise(0.0))
+        .withColumn("wanted", F.sum(F.col("chance") * F.col("words")).over(whole))
+        .drop("words", "level", "expected")
+    )
+
+
 def _sized(docs: DataFrame, seed: int) -> dict[str, Column]:
-    """Number of words of each row and its random number between 0 and 1."""
+    """Number of words of each row, the binary digits of that number, and a random number between 0 and 1."""
     drawn = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).bitwiseAND((1 << 52) - 1)
     words = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long")
-    return {"size": words, "draw": (drawn + 0.5) / float(1 << 52)}
+    return {"size": words, "digits": F.length(F.bin(words)), "draw": (drawn + 0.5) / float(1 << 52)}
 
 
 def _rank(draw: Column, chance: Column) -> Column:
@@ -69,10 +99,14 @@ def _rank(draw: Column, chance: Column) -> Column:
     return odds / (odds + (1 - draw) * chance)
 
 
-def _stops(sized: DataFrame, targets: DataFrame) -> DataFrame:
+def _same_kind(sized: DataFrame, plan: DataFrame) -> Column:
+    return sized["source"].eqNullSafe(plan["source"]) & (sized["digits"] == plan["digits"])
+
+
+def _stops(sized: DataFrame, chances: DataFrame) -> DataFrame:
     """Where each source's sample ends: all buckets before stop_bucket and ranks up to stop_rank."""
     ranked = (
-        sized.join(targets.where("chance > 0").alias("t"), sized["source"].eqNullSafe(F.col("t.source")))
+        sized.join(chances.where("chance > 0"), _same_kind(sized, chances))
         .select(sized["source"], "size", "wanted", _rank(F.col("draw"), F.col("chance")).alias("rank"))
         .withColumn("bucket", F.floor(F.col("rank") * BUCKETS))
     )
@@ -106,18 +140,16 @@ def _mixed(
         f"{folder}/sizes"
     )
     sized = spark.read.parquet(f"{folder}/sizes")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    source_targets(sized, weights, share, most).withColumn("certain", F.floor(rate + 1e-9)).withColumn(
-        "chance", F.when(rate - F.col("certain") > 1e-9, rate - F.col("certain")).otherwise(0.0)
-    ).withColumn("wanted", F.col("chance") * F.col("source_size")).write.parquet(f"{folder}/targets")
-    targets = spark.read.parquet(f"{folder}/targets")
-    _stops(sized, targets).write.parquet(f"{folder}/stops")
+    targets = source_targets(sized, weights, share, most)
+    _chances(sized, targets, most).write.parquet(f"{folder}/chances")
+    chances = spark.read.parquet(f"{folder}/chances")
+    _stops(sized, chances).write.parquet(f"{folder}/stops")
     stops = spark.read.parquet(f"{folder}/stops").alias("s")
-    # One row per source, read from files, so Spark broadcasts it exactly if it is small.
-    plan = (
-        targets.join(stops, targets["source"].eqNullSafe(F.col("s.source")), "left")
-        .select(targets["source"].alias("_source"), "source_size", "target", "certain", "chance", "stop_bucket", "stop_rank")
-        .select("_source", F.struct("*").alias("_plan"))
+    # A few rows per source, read from files, so Spark broadcasts them exactly if they are small.
+    plan = chances.join(stops, chances["source"].eqNullSafe(F.col("s.source")), "left").select(
+        chances["source"].alias("_source"), F.struct(
+            "digits", "source_size", "target", "certain", "chance", "stop_bucket", "stop_rank"
+        ).alias("_plan")
     )
     own, p = _sized(docs, seed), (lambda name: F.col(f"_plan.{name}"))
     rank = _rank(F.col("_own.draw"), p("chance"))
@@ -128,7 +160,7 @@ def _mixed(
                    p("target").alias("target"), copies.alias("copies"))
     return (
         docs.withColumn("_own", F.struct(*(c.alias(n) for n, c in own.items())))
-        .join(plan, docs["source"].cast("string").eqNullSafe(F.col("_source")))
+        .join(plan, docs["source"].cast("string").eqNullSafe(F.col("_source")) & (F.col("_own.digits") == p("digits")))
         .select(*(docs[c] for c in docs.columns), mix.alias("_mix"))
     )
 

@@ -25,14 +25,15 @@ def _one_large_group():
 
 
 @pytest.mark.parametrize(
-    ("made", "block"), [(_vectors, 7), (_vectors, 1000), (_one_large_group, 100), (_one_large_group, 1000)]
+    ("made", "block", "pivots"),
+    [(_vectors, 7, 256), (_vectors, 1000, 2), (_one_large_group, 100, 256), (_one_large_group, 1000, 2)],
 )
-def test_matches_all_pairs(spark, made, block, monkeypatch):
+def test_matches_all_pairs(spark, made, block, pivots, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "BLOCK", block)
     rows = made()
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [float("inf")] * 16]
     table = [(i * 7 % 2003, v, "x") for i, v in enumerate(rows + odd)]
-    found = link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, node string")).collect()
+    found = link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, node string"), pivots=pivots).collect()
     unit = np.array(rows) / np.abs(rows).max(axis=1, keepdims=True)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
@@ -45,5 +46,12 @@ def test_matches_all_pairs(spark, made, block, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_all_alike(spark):
+    """Where no two vectors lie apart every pair is still compared."""
+    rows = [(i, [1.0, i / 1000]) for i in range(40)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(i, 39, 0) for i in range(40)]
+
+
 def test_empty(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

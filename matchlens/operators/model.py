@@ -8,6 +8,8 @@ rows of its own playlist with inputs assembled in that order.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +22,8 @@ from matchlens.functions import round_half_even
 NUM_TREES = 10
 MAX_DEPTH = 12
 SEED = 42
+#: Rows that one task of a fit holds at most, about 500 bytes each.
+TASK_ROWS = 2_000_000
 
 
 @dataclass
@@ -49,6 +53,27 @@ def fit(rows: DataFrame, playlist: str, features: list[str], seed: int = SEED) -
     return TierModel(playlist, features, forest(seed).fit(data))
 
 
+def fit_all(rows: DataFrame, features: dict[str, list[str]], seed: int = SEED) -> dict[str, TierModel]:
+    """Fit the models of all playlists that have rows, side by side.
+
+    At every level of the trees each task sends statistics of all their nodes,
+    however few rows it has. So the fits share one task per core, by their rows.
+    """
+    counted = rows.where(F.col("playlist_id").isin(list(features))).groupBy("playlist_id").count()
+    sizes = {r["playlist_id"]: r["count"] for r in counted.collect()}
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+
+    def one(playlist: str) -> TierModel:
+        n = sizes[playlist]
+        tasks = max(math.ceil(cores * n / sum(sizes.values())), math.ceil(n / TASK_ROWS))
+        own = rows.where(F.col("playlist_id") == playlist).coalesce(tasks)
+        return fit(own, playlist, features[playlist], seed)
+
+    fitted = [playlist for playlist in features if playlist in sizes]
+    with ThreadPoolExecutor(max_workers=max(1, len(fitted))) as pool:
+        return dict(zip(fitted, pool.map(one, fitted)))
+
+
 def predict(rows: DataFrame, models: dict[str, TierModel]) -> DataFrame:
     """Apply each playlist's model to its rows: the ``raw`` prediction of every row and
     ``predict``, its half-to-even rounding, null for rows that are not scorable."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,24 +29,6 @@ def _gated(m: MatchData, rows: DataFrame) -> DataFrame:
     return gate_incomplete(rows, m.manifest)
 
 
-def _fit_one(cut: DataFrame, playlist: str, features: list[str]):
-    """Fit one playlist's forest on its fit rows and measure it on its holdout rows."""
-    rows = cut.where(F.col("playlist_id") == playlist)
-    fit_rows = rows.where(~F.col("cut"))
-    if fit_rows.limit(1).count() == 0:
-        return None
-    tm = tier_model.fit(fit_rows, playlist, features)
-    holdout = tier_model.predict(
-        rows.where(F.col("cut")).withColumn("scorable", F.lit(True)), {playlist: tm}
-    )
-    metrics = reports.regression_metrics(holdout, by=[]).first()
-    n_rows = rows.count()
-    names = ["mae", "mse", "rmse", "r2", "explained_variance", "max_error", "accuracy"]
-    report = (playlist, features, n_rows, metrics["n"] if metrics else 0,
-              *[(metrics[k] if metrics else None) for k in names])
-    return tm, report
-
-
 def train_rows(m: MatchData) -> DataFrame:
     """Train rows of the modelled playlists with their model input; ``cut`` marks the held-out quarter."""
     train = _gated(m, m.train.where(F.col("playlist_id").isin(RANKED_PLAYLISTS))).select(
@@ -58,20 +38,21 @@ def train_rows(m: MatchData) -> DataFrame:
 
 
 def fit_models(m: MatchData) -> tuple[dict, DataFrame]:
-    """Fit one forest per modelled playlist on 75% of its train rows; report the holdout.
-
-    The playlists' fits are independent jobs, submitted together from driver
-    threads so the cluster runs them side by side.
-    """
-    spark = m.spark
-    cut = train_rows(m).cache()
-    manifest = m.manifest
-    with ThreadPoolExecutor(max_workers=max(1, len(manifest))) as pool:
-        done = list(pool.map(lambda item: _fit_one(cut, *item), manifest.items()))
-    cut.unpersist()
-    models = {tm.playlist_id: tm for tm, _ in filter(None, done)}
-    rows = [report for _, report in filter(None, done)]
-    return models, spark.createDataFrame(rows, TRAIN_REPORT)
+    """Fit one forest per modelled playlist on 75% of its train rows; report the holdout."""
+    if not m.manifest:
+        return {}, m.spark.createDataFrame([], TRAIN_REPORT)
+    cut = written(train_rows(m), new_run_dir(m.spark, "fit_models"), ["playlist_id"])
+    models = tier_model.fit_all(cut.where(~F.col("cut")), m.manifest)
+    sizes = {r["playlist_id"]: r["n"] for r in cut.groupBy("playlist_id").agg(F.count("*").alias("n")).collect()}
+    holdout = tier_model.predict(cut.where("cut").withColumn("scorable", F.lit(True)), models)
+    metrics = {r["playlist_id"]: r for r in reports.regression_metrics(holdout).collect()}
+    names = ["mae", "mse", "rmse", "r2", "explained_variance", "max_error", "accuracy"]
+    rows = []
+    for playlist, tm in models.items():
+        found = metrics.get(playlist)
+        rows.append((playlist, tm.features, sizes[playlist], found["n"] if found else 0,
+                     *[found[k] if found else None for k in names]))
+    return models, m.spark.createDataFrame(rows, TRAIN_REPORT)
 
 
 def trained_models(m: MatchData) -> tuple[dict, DataFrame]:
@@ -149,12 +130,7 @@ def backtest(m: MatchData, past: int, following: int) -> DataFrame:
         new_run_dir(m.spark, "season_backtest"),
     )
 
-    def fit(playlist: str):
-        fit_rows = data.where((F.col("playlist_id") == playlist) & ~F.col("tested"))
-        return tier_model.fit(fit_rows, playlist, features[playlist])
-
-    with ThreadPoolExecutor(max_workers=max(1, len(features))) as pool:
-        models = dict(zip(features, pool.map(fit, features)))
+    models = tier_model.fit_all(data.where(~F.col("tested")), features)
     error = F.abs(F.col("raw") - F.col("tier"))
     is_past = F.col("season") == past
     errors = tier_model.predict(data.where("tested"), models).groupBy("playlist_id").agg(

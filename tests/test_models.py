@@ -6,6 +6,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from matchlens.operators import model as tier_model
 from matchlens.plans.context import MatchData
 from matchlens.plans.models import model_analysis, model_predictions, trained_models
 
@@ -49,3 +50,23 @@ def test_unscorable_rows_have_no_prediction_or_tags(small):
         F.sum(F.col("is_best").cast("int")).alias("best"),
         F.max(F.col("scorable").cast("int")).alias("scored"))
     assert per.where(F.col("best") != F.col("scored")).count() == 0
+
+
+def test_fits_share_the_cores(spark, monkeypatch):
+    """However many pieces the rows come in, a fit has few tasks, as each sends statistics of all nodes."""
+    rows = spark.range(900, numPartitions=60).select(
+        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("playlist_id"),
+        (F.col("id") % 20).cast("int").alias("tier"), F.array((F.col("id") % 20).cast("double")).alias("model_input"),
+    )
+    tasks, fit = {}, tier_model.fit
+
+    def counted(rows, playlist, *rest):
+        tasks[playlist] = rows.rdd.getNumPartitions()
+        return fit(rows, playlist, *rest)
+
+    monkeypatch.setattr(tier_model, "fit", counted)
+    models = tier_model.fit_all(rows, {"a": ["x"], "b": ["x"], "without rows": ["x"]})
+    assert set(models) == set(tasks) == {"a", "b"}
+    assert sum(tasks.values()) <= spark.sparkContext.defaultParallelism + 2
+    error = F.abs(F.col("raw") - F.col("tier"))
+    assert tier_model.predict(rows.withColumn("scorable", F.lit(True)), models).agg(F.max(error)).first()[0] < 1

@@ -17,8 +17,11 @@ instead of its values, so its size does not grow with the peers.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlens.functions import nan_to_null
 
@@ -212,17 +215,58 @@ def peer_profile(
         names = F.array(*[F.lit(m) for m in metrics])
         return ranks.select(*keys, F.get(names, F.col("metric")).alias("feature"), "value", "n",
                             "pct")
-    arrays = cohort_arrays(peers, metrics, cohort)
-    joined = probes.select(*keys, *cohort, *metrics).join(F.broadcast(arrays), cohort, "left")
-    empty = F.array().cast("array<double>")
-    entries = []
-    for i, m in enumerate(metrics):
-        arr = F.coalesce(F.col(f"_v{i}"), empty)
-        v = _value(m)
-        entries.append(F.struct(
-            F.lit(m).alias("feature"), v.alias("value"),
-            F.size(arr).cast("bigint").alias("n"), _pct_from_array(arr, v).alias("pct"),
-        ))
-    return joined.select(*keys, F.explode(F.array(*entries)).alias("e")).select(
-        *keys, "e.feature", "e.value", "e.n", "e.pct"
-    ).where(F.col("value").isNotNull())
+    ranked = _placed_in_order(probes, peers, metrics, cohort, keys)
+    names = F.array(*[F.lit(m) for m in metrics])
+    entries = F.arrays_zip(names.alias("feature"), "value", "n", "pct")
+    return ranked.select(*keys, F.inline(entries)).where(~F.isnan("value"))
+
+
+def _placed_in_order(probes, peers, metrics, cohort, keys) -> DataFrame:
+    """``keys`` and, as arrays over the metrics, ``value`` (NaN if null), ``n`` and ``pct``.
+
+    The sorted peer values go to every executor once, and a binary search
+    places the values of a batch of players among those of their cohort.
+    """
+    spark = probes.sparkSession
+    lists = cohort_arrays(peers.dropna(subset=cohort), metrics, cohort)
+    values = [f"_v{i}" for i in range(len(metrics))]
+    sorted_values = spark.sparkContext.broadcast({
+        tuple(row[c] for c in cohort): [np.array(row[v], dtype="float64") for v in values]
+        for row in lists.toLocalIterator()
+    })
+    width = len(metrics)
+
+    def place(batches):
+        nobody = [np.empty(0)] * width
+        for batch in batches:
+            own = batch.column("value").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            n, pct = np.zeros(own.shape, dtype="int64"), np.empty(own.shape)
+            members: dict = {}
+            for i, key in enumerate(zip(*[batch.column(c).to_pylist() for c in cohort])):
+                members.setdefault(key, []).append(i)
+            for key, rows in members.items():
+                found = own[rows]
+                sizes, ranks = np.empty(width, dtype="int64"), np.empty(found.shape)
+                for j, among in enumerate(sorted_values.value.get(key, nobody)):
+                    lt = np.searchsorted(among, found[:, j], "left")
+                    eq = np.searchsorted(among, found[:, j], "right") - lt
+                    sizes[j] = len(among)
+                    ranks[:, j] = (lt + (eq + 2) / 2) / (len(among) + 1)
+                n[rows], pct[rows] = sizes, ranks
+            ends = pa.array(np.arange(len(own) + 1, dtype="int32") * width)
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(k) for k in keys], batch.column("value"),
+                 pa.ListArray.from_arrays(ends, pa.array(n.ravel())),
+                 pa.ListArray.from_arrays(ends, pa.array(pct.ravel()))],
+                names=[*keys, "value", "n", "pct"],
+            )
+
+    value = F.array(*[F.coalesce(_value(m), F.lit(float("nan"))) for m in metrics])
+    rows = probes.select(*keys, *[c for c in cohort if c not in keys], value.alias("value"))
+    schema = T.StructType([
+        *[rows.schema[k] for k in keys],
+        T.StructField("value", T.ArrayType(T.DoubleType())),
+        T.StructField("n", T.ArrayType(T.LongType())),
+        T.StructField("pct", T.ArrayType(T.DoubleType())),
+    ])
+    return rows.mapInArrow(place, schema)

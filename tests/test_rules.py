@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from builders import player, replay, replays_df
 from pyspark.sql import functions as F
@@ -194,3 +196,15 @@ def test_profile_plans_agree(spark):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x[:5] == y[:5] and x[5] == pytest.approx(y[5])
+
+
+def test_profile_of_many_peers_is_quick(spark):
+    """Time doesn't grow with players times peers: comparing each with each takes minutes here."""
+    n = 150_000
+    peers = spark.range(n).select(F.lit("p").alias("playlist_id"), F.lit(1).alias("tier"), F.col("id").alias("a"))
+    probes = peers.withColumn("replay_id", F.col("a").cast("string")).withColumn("slot", F.lit(0))
+    begun = time.monotonic()
+    ranks = percentiles.peer_profile(probes, peers, ["a"])
+    wrong = F.abs(F.col("pct") - (F.col("value") + 1.5) / (n + 1)) > 1e-12
+    assert ranks.agg(F.count("*"), F.count_if(wrong)).first() == (n, 0)
+    assert time.monotonic() - begun < 40

@@ -6,8 +6,10 @@ import random
 
 from builders import player, replay, replays_df
 
+from pyspark.sql import functions as F
+
 from matchlens.operators import reports
-from matchlens.operators.collection import dedupe_collection
+from matchlens.operators.collection import dedupe_collection, dedupe_in_place
 from matchlens.operators.players import extract_players
 
 
@@ -39,3 +41,16 @@ def test_hot_player_and_name(spark):
     assert row.names == ["Star"] and row.last_replay_id == t["last"][1]
     latest = reports.latest_replay_per_name(players).where("name = 'Star'").first()
     assert latest.n_matches == t["n"] and latest.replay_id == t["last"][1]
+
+
+def test_only_repeated_ids_are_grouped(spark):
+    docs = [replay(f"m{i % 50}" if i < 60 else f"s{i}", created=f"2031-01-{1 + i % 28:02d}T00:00:00Z", title=f"t{i}")
+            for i in range(200)] + [replay(None)]
+    stored = replays_df(spark, docs).repartition(5)
+    columns = ["id", "title", "created", "blue"]
+    want = sorted(dedupe_collection(stored, columns).collect(), key=lambda r: r.id)
+    for most in (10, 9):
+        got = dedupe_in_place(stored, columns, max_repeated=most)
+        assert sorted(got.collect(), key=lambda r: r.id) == want
+    single = dedupe_in_place(stored, columns).withColumn("task", F.spark_partition_id()).where("n_copies = 1")
+    assert single.select("task").distinct().count() == 5

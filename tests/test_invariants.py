@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from collections import Counter
 
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -193,3 +194,22 @@ def test_document_landing_stream_adds_each_id_once(spark):
         ingest_documents(spark, f"{landing}/drop*", collection, run + "/checkpoint")
     assert collection.ids().distinct().count() == before + 3
     assert collection.ids().count() == m.replays.where(F.col("id").isNotNull()).count() + 3
+
+
+def test_fraction_cut_leaves_rows_where_they_are(spark):
+    """Rows may repeat and lack a group; only those near the cut are moved."""
+    rows = spark.range(0, 6000, numPartitions=6).select(
+        F.when(F.col("id") % 5 > 0, F.col("id") % 2).alias("g"), F.floor(F.col("id") / 4).alias("k"),
+        F.spark_partition_id().alias("before"),
+    )
+    rows.write.mode("overwrite").parquet(path := tempfile.mkdtemp(prefix="matchlens-cut-"))
+    stored = spark.read.parquet(path).withColumn("file", F.input_file_name())
+    cut = fraction_cut(stored, ["g"], ["k"], 0.25).withColumn("task", F.spark_partition_id()).collect()
+    assert len(cut) == 6000
+    for g in (0, 1):
+        assert sum(r.cut for r in cut if r.g == g) == 600
+    assert {r.cut for r in cut if r.g is None} == {None}
+    tasks = {}
+    for r in cut:
+        tasks.setdefault(r.file, Counter())[r.task] += 1
+    assert all(c.most_common(1)[0][1] > 0.9 * c.total() for c in tasks.values())

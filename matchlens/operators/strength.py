@@ -19,12 +19,16 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlens.sources.tables import written
+
 MEAN, SPREAD = 1500.0, 200.0
 #: Change in log odds for a difference of one SPREAD; 400 points mean odds of ten to one.
 STEEPNESS = math.log(10) * SPREAD / 400
 #: Ratings end at most this far from the solution.
 TOLERANCE = 0.2
 MOST_ROUNDS = 1000
+#: Listings that one task of a round holds.
+PART_ROWS = 50_000
 _KEY = ["player_id", "playlist_id"]
 
 
@@ -45,19 +49,30 @@ def listings(players: DataFrame) -> DataFrame:
     )
 
 
-def _slopes(listed: DataFrame, points: DataFrame) -> DataFrame:
-    """By how much each player's results beat what the ratings ``point`` make likely."""
-    matches = listed.join(points, _KEY).groupBy("replay_id", "playlist_id").agg(
-        F.sum(F.col("share") * F.col("point")).alias("lead"),
-        # The few players of one match.
-        F.collect_list(F.struct("player_id", "share")).alias("players"),
+def _numbered(listed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Players with their totals, and the listings of every match; both go by numbers, which are small to move."""
+    spark = listed.sparkSession
+    bound = 1 + STEEPNESS**2 / 2 * F.sum(F.abs("share"))
+    players = listed.groupBy(*_KEY).agg(
+        F.count_distinct("replay_id").alias("n_matches"),
+        F.count_distinct(F.when(F.col("winner"), F.col("replay_id"))).alias("n_wins"),
+        bound.alias("bound"),
     )
+    players = written(players.withColumn("player", F.monotonically_increasing_id()), f"{folder}/players")
+    # The few players of one match.
+    members = F.collect_list(F.struct("player", "share")).alias("members")
+    matches = listed.join(players.select(*_KEY, "player"), _KEY).groupBy("replay_id", "playlist_id").agg(members)
+    written(matches.select(F.monotonically_increasing_id().alias("match"), "members"), f"{folder}/matches")
+    return players, spark.read.parquet(f"{folder}/matches").select("match", F.inline("members"))
+
+
+def _slopes(by_player: DataFrame, by_match: DataFrame, points: DataFrame, parts: int) -> DataFrame:
+    """By how much each player's results beat what the ratings ``point`` make likely."""
+    shares = by_player.join(points, "player").select("match", (F.col("share") * F.col("point")).alias("lead"))
+    matches = shares.repartition(parts, "match").groupBy("match").agg(F.sum("lead").alias("lead"))
     surprise = STEEPNESS / (1 + F.exp(STEEPNESS * F.col("lead")))
-    return (
-        matches.select("playlist_id", surprise.alias("surprise"), F.inline("players"))
-        .groupBy(*_KEY)
-        .agg(F.sum(F.col("share") * F.col("surprise")).alias("slope"))
-    )
+    slopes = by_match.join(matches, "match").select("player", (F.col("share") * surprise).alias("slope"))
+    return slopes.repartition(parts, "player").groupBy("player").agg(F.sum("slope").alias("slope"))
 
 
 def player_strength(players: DataFrame, folder: str, tolerance: float = TOLERANCE) -> DataFrame:
@@ -67,29 +82,39 @@ def player_strength(players: DataFrame, folder: str, tolerance: float = TOLERANC
     (replay_id, playlist_id, player_id, team, winner), ``folder`` takes the
     rounds. Someone on both sides of a match has won it.
     """
-    spark = players.sparkSession
-    listings(players).write.mode("overwrite").parquet(f"{folder}/listings")
-    listed = spark.read.parquet(f"{folder}/listings")
-    bound = 1 + STEEPNESS**2 / 2 * F.sum(F.abs("share"))
-    listed.groupBy(*_KEY).agg(
-        F.count_distinct("replay_id").alias("n_matches"),
-        F.count_distinct(F.when(F.col("winner"), F.col("replay_id"))).alias("n_wins"),
-        bound.alias("bound"),
-    ).select("*", F.lit(0.0).alias("rating"), F.lit(0.0).alias("previous")).write.mode("overwrite").parquet(
-        f"{folder}/round=0"
+    known, listed = _numbered(written(listings(players), f"{folder}/listings"), folder)
+    parts = math.ceil(listed.count() / PART_ROWS) or 1
+    # Kept in both orders, so that each round moves one number for a listing and not the listing.
+    by_player = listed.repartition(parts, "player").persist()
+    by_match = listed.repartition(parts, "match").persist()
+    try:
+        points = _settled(known, by_player, by_match, parts, folder, tolerance)
+    finally:
+        by_player.unpersist()
+        by_match.unpersist()
+    return known.join(points, "player").select(
+        *_KEY, "n_matches", "n_wins", (MEAN + SPREAD * F.col("point")).alias("rating")
     )
+
+
+def _settled(
+    known: DataFrame, by_player: DataFrame, by_match: DataFrame, parts: int, folder: str, tolerance: float
+) -> DataFrame:
+    """The ``point`` of every player at which no rating has to move any more."""
+    start = known.select("player", "playlist_id", "bound", F.lit(0.0).alias("rating"), F.lit(0.0).alias("previous"))
+    done = written(start, f"{folder}/round=0")
     pace = 1.0
     for number in range(1, MOST_ROUNDS):
-        state = spark.read.parquet(f"{folder}/round={number - 1}")
         following = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
         momentum = (pace - 1) / following
         point = F.col("rating") + momentum * (F.col("rating") - F.col("previous"))
-        state = state.select(*_KEY, "n_matches", "n_wins", "bound", F.col("rating").alias("previous"), point.alias("point"))
-        gradient = F.col("slope") - F.col("point")
-        state.join(_slopes(listed, state.select(*_KEY, "point")), _KEY).withColumn("gradient", gradient).withColumn(
-            "rating", F.col("point") + F.col("gradient") / F.col("bound")
-        ).drop("slope").write.mode("overwrite").parquet(f"{folder}/round={number}")
-        done = spark.read.parquet(f"{folder}/round={number}")
+        state = done.repartition(parts, "player").select(
+            "player", "playlist_id", "bound", F.col("rating").alias("previous"), point.alias("point")
+        )
+        slopes = _slopes(by_player, by_match, state.select("player", "point"), parts)
+        moved = state.join(slopes, "player").withColumn("gradient", F.col("slope") - F.col("point"))
+        rating = F.col("point") + F.col("gradient") / F.col("bound")
+        done = written(moved.withColumn("rating", rating).drop("slope"), f"{folder}/round={number}")
         far, ahead = (
             done.groupBy("playlist_id")
             .agg(
@@ -101,6 +126,6 @@ def player_strength(players: DataFrame, folder: str, tolerance: float = TOLERANC
         )
         # The prior alone curves by one, so the solution lies no further away than the gradient is long.
         if far is None or far * SPREAD <= tolerance:
-            return done.select(*_KEY, "n_matches", "n_wins", (MEAN + SPREAD * F.col("point")).alias("rating"))
+            return done.select("player", "point")
         pace = following if ahead > 0 else 1.0
     raise RuntimeError(f"ratings have not settled after {MOST_ROUNDS} rounds")

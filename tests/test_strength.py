@@ -78,3 +78,11 @@ def test_equals_plain_loop(spark, tmp_path):
 
 def test_empty(spark, tmp_path):
     assert player_strength(spark.createDataFrame([], COLUMNS), str(tmp_path)).count() == 0
+
+
+def test_rounds_go_by_numbers(spark, tmp_path):
+    """Long ids of players and matches are looked up once and not moved in every round."""
+    rows = spark.createDataFrame(_rows(random.Random(5), 60), COLUMNS)
+    assert player_strength(rows, str(tmp_path)).count() > 0
+    texts = [c for c, kind in spark.read.parquet(f"{tmp_path}/round=1").dtypes if kind == "string"]
+    assert texts == ["playlist_id"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import reports, scoring
 from matchlens.operators.catalog import supported_flag
+from matchlens.operators.collection import dedupe_in_place
 from matchlens.operators.nesting import analysed_documents, nest_analysis, scoreboard
 from matchlens.operators.players import goal_columns
 from matchlens.operators.scoring import analyse, standin_predict
@@ -128,7 +129,7 @@ def smurf_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _modelled_matches(m: MatchData) -> DataFrame:
-    return m.collection().where(supported_flag())
+    return dedupe_in_place(m.replays).where(supported_flag())
 
 
 def nest_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +149,12 @@ def scoreboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_documents(spark: SparkSession, m: MatchData, analysed: DataFrame, name: str) -> str:
     """Write full match documents with the analysis nested in; returns their location."""
-    matches = _modelled_matches(m).join(analysed.select(F.col("replay_id").alias("id")).distinct(),
-                                        "id", "left_semi")
-    docs = analysed_documents(matches, nest_analysis(matches, analysed))
+    matches = _modelled_matches(m)
+    analysed_ids = analysed.select(F.col("replay_id").alias("id")).distinct()
+    winners = matches.select("id", *[c.alias(n) for n, c in goal_columns().items()])
+    nested = nest_analysis(winners.join(analysed_ids, "id", "left_semi"), analysed)
+    # Full documents are large and moved only once, to meet their analysis.
+    docs = analysed_documents(matches, nested)
     path = new_run_dir(spark, name) + "/documents"
-    write_json_documents(docs, path)
+    write_json_documents(docs, path, "gzip")
     return path

@@ -76,3 +76,15 @@ def test_scoreboard_tag_text(spark):
     assert got == [("m", 0, "blue", "a", "bronze-3", "MVP, Winner", "bronze-3", "bronze-2"),
                    ("m", 1, "blue", "b", None, "", "bronze-3", "bronze-2"),
                    ("m", 2, "orange", "c", None, None, "bronze-3", "bronze-2")]
+
+
+def test_documents_can_be_compressed(spark):
+    docs = replays_df(spark, [replay(f"m{i}", blue=[player("a")]) for i in range(50)]).coalesce(1)
+    folder = tempfile.mkdtemp(prefix="run-docs-")
+    write_json_documents(docs, f"{folder}/plain")
+    write_json_documents(docs, f"{folder}/small", "gzip")
+    sizes = [sum(os.path.getsize(f"{folder}/{kind}/{f}") for f in os.listdir(f"{folder}/{kind}") if f.startswith("part"))
+             for kind in ("plain", "small")]
+    assert sizes[1] < sizes[0] / 5
+    plain, small = (sorted(r.value for r in spark.read.text(f"{folder}/{kind}").collect()) for kind in ("plain", "small"))
+    assert plain == small and len(plain) == 50

@@ -1,18 +1,21 @@
 """Encode texts as ids of a SentencePiece BPE model, and decode them.
 
-The text is read once, from left to right, by a Viterbi search. A path may
-go on with a piece only if merging would also leave that piece standing next
-to the one before it, which makes the best path to every position unique and
-equal to what merging the whole text gives. Only back pointers within the
-longest piece's reach can still matter; as soon as the paths from all of them
-meet in one position, the ids up to there are final and leave the window.
+Texts are read from left to right by a Viterbi search. A path may go on with
+a piece only if merging would also leave that piece standing next to the one
+before it, which makes the best path to every position unique and equal to
+what merging the whole text gives.
+
+No piece reaches into the next word, so the different words of many texts are
+searched side by side, position by position. Long stretches without spaces are
+searched alone. Only back pointers within the longest piece's reach can still
+matter there; as soon as the paths from all of them meet in one position, the
+ids up to there are final and leave the window.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -20,23 +23,82 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.text import all_chunks
+from matchlens.llm.text import all_chunks, raw_bytes
 
 MODEL = "piece_bpe_32k.model"
-#: Stretches of text that a worker remembers, about 250 bytes each. Up to twice as many stay, as those met
-#: again outlive the others.
-REMEMBERED = 30_000
-#: Words and other parts of stretches that a worker remembers, about 250 bytes each.
-PARTS = 60_000
+#: Bytes of text whose words are gathered at once, at about twenty times their size in memory.
+TEXT_BYTES = 1 << 20
+#: Signs of words that are searched side by side at once, about 150 bytes each.
+BLOCK = 40_000
+#: Longer words are searched alone.
+LONG = 500
 #: Pairs of neighbouring pieces that a worker remembers, about 100 bytes each.
 PAIRS = 100_000
+#: The same for words side by side, as a power of two, 8 bytes each.
+PAIR_BITS = 19
 SPACE = "▁"
 
 
+class PieceTree:
+    """Finds the pieces that begin at many places at once.
+
+    A node is a slot of three arrays. Its child by a sign is the slot that
+    lies the sign's number behind the node's base, if that names the node as
+    its parent.
+    """
+
+    def __init__(self, pieces: dict[str, int]):
+        signs = {sign: n for n, sign in enumerate(sorted(set("".join(pieces))), 1)}
+        self.sign = np.zeros(0x110000, np.min_scalar_type(len(signs)))
+        self.sign[[ord(sign) for sign in signs]] = list(signs.values())
+        children = {"": ""}
+        for piece in pieces:
+            for end in range(len(piece), 0, -1):
+                siblings = children.get(piece[: end - 1], "")
+                if piece[end - 1] in siblings:
+                    break
+                children[piece[: end - 1]] = siblings + piece[end - 1]
+        size = 4 * sum(map(len, children.values())) + 1
+        self.base, self.parent, self.piece = (np.full(size + len(signs) + 1, -1, np.int32) for _ in range(3))
+        # Slot 0 is the root. Nodes with many children choose first, while there is room for them.
+        free, bases = bytearray(b"\1") * len(self.base), {}
+        free[0], base = 0, 0
+        for node in sorted(children, key=lambda node: (-len(children[node]), node)):
+            steps = [signs[sign] for sign in children[node]]
+            while not all(free[base + step] for step in steps):
+                base = (base + 1) % size
+            bases[node] = base
+            for step in steps:
+                free[base + step] = 0
+        for node, base in bases.items():
+            slot = bases[node[:-1]] + signs[node[-1]] if node else 0
+            self.base[slot] = base
+            self.parent[[base + signs[sign] for sign in children[node]]] = slot
+        # Slots without children keep a base from where no sign leads to a child of theirs.
+        self.base[self.base < 0] = 0
+        for piece, i in pieces.items():
+            self.piece[bases[piece[:-1]] + signs[piece[-1]]] = i
+
+    def find(self, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and last position and id of every piece within the signs, shorter ones first; 0 is in no piece."""
+        at = np.flatnonzero(signs)
+        last, slot, found = at, np.zeros(len(at), np.int32), []
+        while len(at):
+            child = self.base[slot] + signs[last]
+            goes_on = self.parent[child] == slot
+            goes_on &= signs[last] > 0
+            at, last, slot = at[goes_on], last[goes_on], child[goes_on]
+            piece = self.piece[slot]
+            ends = piece >= 0
+            found.append((at[ends], last[ends], piece[ends]))
+            last = last + 1
+        return tuple(map(np.concatenate, zip(*found))) if found else (at, at, slot)
+
+
 class PieceCoder:
     """Encoder and decoder for a BPE model with byte fallback and a dummy prefix."""
 
@@ -53,16 +115,7 @@ class PieceCoder:
         self.text = ["" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ") for i in ids]
         self.reach = max(map(len, self.id))
         # Where no piece reaches over a change from other signs to a space mark, ids never do either.
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id)
-        self._stretch = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        # The same holds between letters and other signs in most models, so that words are met again without
-        # the commas and brackets around them.
-        mixed = regex.compile(rf"\p{{L}}[^\p{{L}}]|[^\p{{L}}{SPACE}]\p{{L}}")
-        mixing = crossing or any(map(mixed.search, self.id))
-        self._parts = regex.compile(
-            ".+" if mixing else rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+", regex.DOTALL
-        )
-        self._part = lru_cache(PARTS)(lambda part: array("i", chain.from_iterable(self.stream(part))).tobytes())
+        self._crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id)
         # All pieces that merging their own text gives, found at once wherever they end in a text.
         self._ends = ahocorasick.Automaton()
         # The parts at both edges of each such piece, smallest first, with the score of the merge that takes each in.
@@ -81,8 +134,11 @@ class PieceCoder:
         self._ends.make_automaton()
         # Whether a piece stays apart from the one before it, by both ids.
         self._apart: dict[int, bool] = {}
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        # The same for many pairs at once: each stands, with its answer as lowest bit, where its hash says.
+        self._pairs = np.full(1 << PAIR_BITS, -1, np.int64)
+        self._tree = PieceTree({piece: i for piece, i in self.id.items() if i in self._first})
+        self._length = np.array([*map(len, self.text), 1], np.int32)
+        self._bytes = pa.array([bytes([self.value[i]]) if i in self.value else self.text[i].encode() for i in ids], pa.large_binary())
 
     def merge(self, text: str, until: int = 1) -> list[str]:
         """Pieces of a short text by merging the best-scored neighbours, leftmost first, until so many are left."""
@@ -161,17 +217,109 @@ class PieceCoder:
                 end -= 1
         return out[::-1]
 
+    def _stay_apart(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each piece stays apart from the one before it; it does where there is none (-1)."""
+        pair = before.astype(np.int64) << 31 | piece
+        place = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)
+        held = self._pairs[place]
+        apart = (held & 1).astype(bool) | (before < 0)
+        new = np.flatnonzero((held >> 1 != pair) & (before >= 0))
+        if len(new):
+            pairs, first, which = np.unique(pair[new], return_index=True, return_inverse=True)
+            answers = np.array([self.fits(p >> 31, p & 0x7FFFFFFF) for p in pairs.tolist()])
+            self._pairs[place[new[first]]] = pairs << 1 | answers
+            apart[new] = answers[which]
+        return apart
+
+    def _side_by_side(self, words: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words, and how many each has."""
+        code = np.frombuffer(raw_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        # A free place before each word and behind the last one keeps pieces within words.
+        ends = np.cumsum(sizes + 1)
+        inside = np.ones(ends[-1] + 1, bool)
+        inside[ends], inside[0] = False, False
+        signs = np.zeros(len(inside), np.int32)
+        signs[inside] = self._tree.sign[code]
+        start, end, piece = self._tree.find(signs)
+        offset = (np.arange(len(inside)) - np.repeat(np.append(0, ends), np.append(sizes + 1, 1))).astype(np.uint16)
+        order = np.argsort(offset[end], kind="stable")
+        start, end, piece = start[order], end[order], piece[order]
+        cuts = np.searchsorted(offset[end], np.arange(1, sizes.max() + 2))
+        # For every position, the piece that ends there; none where a sign has no piece.
+        last = np.full(len(inside), -1, np.int32)
+        for a, b in zip(cuts, cuts[1:]):
+            apart = self._stay_apart(last[start[a:b] - 1], piece[a:b])
+            last[end[a:b][apart]] = piece[a:b][apart]
+
+        visited = np.zeros(len(inside), bool)
+        at = ends - 1
+        while len(at):
+            visited[at] = True
+            at = at - self._length[last[at]]
+            at = at[inside[at]]
+        ids, size = last[visited], visited.astype(np.int64)
+        lacking = ids < 0
+        if lacking.any():
+            signs = code[visited[inside]][lacking]
+            size[np.flatnonzero(visited)[lacking]] += (signs >= 0x80) + 0 + (signs >= 0x800) + (signs >= 0x10000)
+            ids, lacking = np.repeat(ids, size[visited]), np.repeat(lacking, size[visited])
+            data = np.frombuffer(signs.tobytes().decode("utf-32-le").encode(), np.uint8)
+            ids[lacking] = np.array(self.byte, np.int32)[data]
+        return ids, np.add.reduceat(size, ends - sizes - 1)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Ids of every word."""
+        sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
+        order = np.argsort(sizes, kind="stable")
+        words, sizes = words.take(pa.array(order)), sizes[order]
+        short = int(np.searchsorted(sizes, LONG, "right"))
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes[:short]) // BLOCK)) + 1).tolist(), short]
+        found = [self._side_by_side(words[a:b], sizes[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
+        for word in words[short:]:
+            ids = np.fromiter(chain.from_iterable(self.stream(word.as_py())), np.int32)
+            found.append((ids, np.array([len(ids)])))
+        ids, counts = (np.concatenate(part) for part in zip(*found))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(ids))
+        return lists.take(pa.array(np.argsort(order)))
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Ids of every text; null and empty texts have none."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), " ", SPACE)
+        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(SPACE, texts, ""))
+        data, offsets = raw_bytes(texts)
+        if not len(data):
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        # A word takes the space marks before it.
+        mark = np.zeros(len(data) + 3, bool)
+        a, b, c = SPACE.encode()
+        mark[3:-2] = (data[:-2] == a) & (data[1:-1] == b) & (data[2:] == c)
+        begins = mark[3:] & ~mark[:-3] & (not self._crossing)
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(begins)
+        buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+        ids = self._words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(np.searchsorted(starts, offsets))), ids.values)
+
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit numbers."""
-        if not text:
-            return b""
-        if len(self._known) > REMEMBERED:
-            self._known, self._older = {}, self._known
-        stretches = self._stretch.findall(SPACE + text.replace(" ", SPACE))
-        for stretch in set(stretches).difference(self._known):
-            ids = self._older.get(stretch)
-            self._known[stretch] = ids or b"".join(map(self._part, self._parts.findall(stretch)))
-        return b"".join(map(self._known.__getitem__, stretches))
+        return self.encode_all(pa.array([text])).values.to_numpy().tobytes()
+
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        """The text of every list of ids; null counts as empty."""
+        counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        data, offsets = raw_bytes(self._bytes.take(ids.flatten()).view(pa.large_string()))
+        offsets = offsets[np.append(0, np.cumsum(counts))]
+        # The space mark before the first word is no part of the text.
+        first = offsets[:-1][np.diff(offsets) > 0]
+        kept = np.ones(len(data), bool)
+        kept[first[data[first] == 32]] = False
+        offsets = np.append(0, np.cumsum(kept))[offsets]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[kept])]
+        try:
+            return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # Some bytes form no valid text.
+            return pa.array([self.decode(i or []) for i in ids.to_pylist()], pa.string())
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that form no valid text become replacement marks."""
@@ -194,11 +342,8 @@ def _coder(path: str) -> PieceCoder:
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     coder = _coder(path)
-    for batch in all_chunks(batches):
-        found = [coder.encode(text or "") for text in batch.column("text").to_pylist()]
-        offsets = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+    for batch in all_chunks(batches, size=TEXT_BYTES):
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), coder.encode_all(batch.column("text"))], names=["doc_id", "ids"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -206,8 +351,7 @@ def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Record
     for batch in batches:
         for start in range(0, batch.num_rows, 200):
             part = batch.slice(start, 200)
-            texts = [coder.decode(ids or []) for ids in part.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), coder.decode_all(part.column("ids"))], names=["doc_id", "text"])
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
@@ -232,12 +376,10 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
 def _checked(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     coder = _coder(path)
-    for batch in all_chunks(batches):
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        for part in _encoded([batch], path):
-            own, texts = texts[: part.num_rows], texts[part.num_rows :]
-            same = [coder.decode(ids) == text for ids, text in zip(part.column("ids").to_pylist(), own)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(same)], names=["doc_id", "ids", "restored"])
+    for batch in all_chunks(batches, size=TEXT_BYTES):
+        ids = coder.encode_all(batch.column("text"))
+        same = pc.equal(coder.decode_all(ids), pc.fill_null(batch.column("text"), ""))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, same], names=["doc_id", "ids", "restored"])
 
 
 def round_trip(docs: DataFrame, model: str) -> DataFrame:

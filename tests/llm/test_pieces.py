@@ -26,6 +26,24 @@ def test_matches_library():
         assert coder.decode(ids) == text
 
 
+def test_many_texts_are_searched_side_by_side(monkeypatch):
+    import pyarrow as pa
+    from sentencepiece import SentencePieceProcessor
+
+    coder, library = PieceCoder(PATH), SentencePieceProcessor(model_file=PATH)
+    monkeypatch.setattr("matchlens.llm.pieces.BLOCK", 1000)
+    alone = []
+    monkeypatch.setattr(coder, "stream", lambda text: alone.append(text) or PieceCoder.stream(coder, text))
+    texts = [*_texts(), "b" * 499, "b" * 500, None, " \u2581 a", "\u2581"]
+    ids = coder.encode_all(pa.array(texts)[1:])
+    assert ids.to_pylist() == [library.encode(text or "") for text in texts[1:]]
+    # Only long stretches are searched one at a time.
+    assert alone and min(map(len, alone)) > 500
+    # Bytes that form no text, as no encoder gives them, become marks.
+    broken = pa.array([[coder.byte[0xE2]], None, ids[1].as_py()], pa.list_(pa.int32()))
+    assert coder.decode_all(broken).to_pylist() == ["\ufffd", "", texts[2]]
+
+
 def test_neighbours_stay_apart_as_merging_says():
     coder, rng = PieceCoder(PATH), random.Random(1)
     pieces = [p for p in coder.id if coder.merge(p) == [p]]

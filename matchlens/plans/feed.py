@@ -39,7 +39,8 @@ def collect_into(collection: ReplayCollection, feed_rows: DataFrame, batch: int)
     """Append the feed's new documents to ``collection`` as part ``batch``, keep its rejected
     fetches in the collection's quarantine with their reason, and return the report of
     appended ids (computed once, before the append changes the collection)."""
-    classified = feed.classify_fetches(feed_rows)
+    # Checking whole bodies takes most of the time, so both outputs read its result.
+    classified = written(feed.classify_fetches(feed_rows), new_run_dir(feed_rows.sparkSession, "classified"))
     feed.quarantine(classified).write.mode("overwrite").parquet(
         f"{collection.folder}/quarantine/batch={batch}"
     )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from builders import replay, replays_df
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 from matchlens.operators.model import load_models
 from matchlens.operators.reports import player_rank_estimates
 from matchlens.plans.context import MatchData
-from matchlens.plans.feed import collect_replays
+from matchlens.plans.feed import collect_into, collect_replays
 from matchlens.plans.models import backtest
 from matchlens.plans.refresh import refresh_models
+from matchlens.sources.collection import ReplayCollection
 
 
 def test_refresh_keeps_collection_and_models(spark, tmp_path):
@@ -33,6 +35,24 @@ def test_refresh_keeps_collection_and_models(spark, tmp_path):
         assert row[:5] == first[playlist][:5]
 
 
+def test_bodies_are_checked_once(spark, tmp_path, monkeypatch):
+    from matchlens.operators import feed
+
+    replays_df(spark, [replay("old")]).write.parquet(f"{tmp_path}/replays")
+    # Fetches made up for this test.
+    bodies = ['{"id": "old"}', '{"id": "new"}', '{"id": 7}', None]
+    rows = [(i, None, "s", "p", "r", 200, body) for i, body in enumerate(bodies)]
+    fetches = spark.createDataFrame(rows, "fetch_id long, fetched_at timestamp, season string, playlist string, "
+                                          "rank_id string, status_code int, body string")
+    read, candidates = [], feed.candidates
+    monkeypatch.setattr(feed, "candidates", lambda rows: read.append(rows) or candidates(rows))
+    collection = ReplayCollection(spark, f"{tmp_path}/replays", f"{tmp_path}/kept")
+    assert [r.id for r in collect_into(collection, fetches, 0).collect()] == ["new"]
+    rejected = spark.read.parquet(f"{tmp_path}/kept/quarantine")
+    assert {(r.fetch_id, r.reason) for r in rejected.collect()} == {(2, "no_id"), (3, "no_body")}
+    assert "parse_json" not in read[0]._jdf.queryExecution().toString()
+
+
 def test_backtest_counts_seasons(spark):
     m = MatchData(spark, data_dir("odd"))
     rows = {r.playlist_id: r for r in backtest(m, 14, 15).collect()}

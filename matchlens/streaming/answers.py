@@ -23,7 +23,7 @@ from matchlens.operators.reports import latest_first
 from matchlens.operators.scoring import analyse
 from matchlens.schema import REPLAY
 from matchlens.sources.keyed import IndexedCollection, KeyedTable
-from matchlens.sources.tables import write_json_documents
+from matchlens.sources.tables import write_json_documents, written
 
 ANSWERS = "request_id bigint, route string, reason string, replay_id string, winner string, match_tier int"
 
@@ -54,11 +54,11 @@ class RequestAnswers:
         found = self.names.find(self.accounts.join(callers, "token_sha", "left_semi").select("name"))
         return found.select("name", "replay_id", "date")
 
-    def analysed(self, matches: DataFrame) -> DataFrame:
+    def analysed(self, matches: DataFrame, players: DataFrame) -> DataFrame:
         """id, winner, predicted tier and players of each match, by the saved models."""
         features = {playlist: m.features for playlist, m in self.models.items()}
-        players = gate_incomplete(extract_players(matches), features)
-        return nest_analysis(matches, analyse(tier_model.predict(players, self.models), self.population))
+        gated = gate_incomplete(players, features)
+        return nest_analysis(matches, analyse(tier_model.predict(gated, self.models), self.population))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Answer one batch of requests."""
@@ -78,10 +78,13 @@ class RequestAnswers:
         # A playlist without a saved model counts as unknown, and so as unsupported.
         modelled = F.when(F.col("playlist_id").isin(list(self.models)), F.col("playlist_id")).alias("playlist_id")
         known = matches.select("id", modelled)
-        resolved = req.resolve_replay_requests(requests, known, self.accounts)
-        last = req.latest_replay_by_account(requests, self.accounts, latest)
+        resolved = written(req.resolve_replay_requests(requests, known, self.accounts), f"{self.out}/resolved/{part}")
+        last = written(req.latest_replay_by_account(requests, self.accounts, latest), f"{self.out}/last/{part}")
         refused = req.unanswered_requests(requests, self.accounts, resolved, last, known)
-        nested = self.analysed(matches.where(F.col("playlist_id").isin(list(self.models))))
+        scored = matches.where(F.col("playlist_id").isin(list(self.models)))
+        # Every model reads its own players, so they are taken out of the documents once.
+        players = written(extract_players(scored), f"{self.out}/players/{part}")
+        nested = self.analysed(scored, players)
         answers = req.answered_requests(resolved, last, known).join(nested, F.col("replay_id") == F.col("id"))
         write_json_documents(answers.drop("replay_id"), f"{self.out}/documents/{part}")
         documents = self.spark.read.schema("request_id bigint, route string, id string, winner string, predict_tier int")

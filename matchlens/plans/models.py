@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import importance, reports
 from matchlens.operators import model as tier_model
 from matchlens.operators.features import gate_incomplete
-from matchlens.operators.sampling import fraction_cut
+from matchlens.operators.sampling import fraction_cut, whole_cut
 from matchlens.operators.scoring import analyse, kept_features, null_rates
 from matchlens.plans.context import MatchData, table_exists
 from matchlens.plans.scoring import write_documents
@@ -117,16 +117,14 @@ def backtest(m: MatchData, past: int, following: int) -> DataFrame:
     rows = m.players.where(F.col("playlist_id").isin(RANKED_PLAYLISTS) & F.col("tier").isNotNull())
     old = rows.where(F.col("season") == past)
     features = kept_features(null_rates(old))
-    matches = fraction_cut(
-        old.select("playlist_id", "replay_id").distinct(), ["playlist_id"], ["replay_id"], HOLDOUT
-    )
+    matches = old.select("playlist_id", "replay_id").distinct()
     gated = gate_incomplete(rows.where(F.col("season").isin(past, following)), features).select(
         "replay_id", "playlist_id", "season", "tier", "scorable", "model_input"
     )
-    # Matches of the later season are in no cut and all tested.
-    tested = F.coalesce("cut", F.lit(True)).alias("tested")
+    # Matches of the later season are all tested.
+    tested = (F.col("cut") | (F.col("season") == following)).alias("tested")
     data = written(
-        gated.join(matches, ["playlist_id", "replay_id"], "left").select(*gated.columns, tested),
+        whole_cut(gated, matches, ["playlist_id"], ["replay_id"], HOLDOUT).select(*gated.columns, tested),
         new_run_dir(m.spark, "season_backtest"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import feed as feed_ops
 from matchlens.operators.model import fit, load_models, predict, save_models
-from matchlens.operators.sampling import fraction_cut
+from matchlens.operators.sampling import fraction_cut, whole_cut
 from matchlens.plans import feed, players, scoring, streams
 from matchlens.plans.context import MatchData
 from matchlens.sources.collection import ReplayCollection
@@ -213,3 +213,15 @@ def test_fraction_cut_leaves_rows_where_they_are(spark):
     for r in cut:
         tasks.setdefault(r.file, Counter())[r.task] += 1
     assert all(c.most_common(1)[0][1] > 0.9 * c.total() for c in tasks.values())
+
+
+def test_whole_cut_marks_rows_as_their_units(spark):
+    rows = spark.range(0, 6000).select((F.col("id") % 3).alias("g"), F.floor(F.col("id") / 12).alias("k"), "id")
+    single = spark.createDataFrame([(7, 1, 1), (7, 1, 2), (None, 1, 3)], "g long, k long, id long")
+    rows = rows.unionByName(single)
+    units = rows.select("g", "k").distinct()
+    got = whole_cut(rows, units, ["g"], ["k"], 0.25)
+    want = rows.join(fraction_cut(units.where("g is not null"), ["g"], ["k"], 0.25), ["g", "k"], "left")
+    want = want.select("g", "k", "id", F.coalesce("cut", F.lit(False)).alias("cut"))
+    assert got.count() == 6003 and got.where("cut").count() == 1500
+    assert got.exceptAll(want.select(got.columns)).count() == 0

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from builders import replay, replays_df
+from builders import player, replay, replays_df
 from conftest import data_dir
 from pyspark.sql import functions as F
+from test_plans import plan_of
 
 from matchlens.operators.model import load_models
 from matchlens.operators.reports import player_rank_estimates
+from matchlens.plans import models
 from matchlens.plans.context import MatchData
 from matchlens.plans.feed import collect_into, collect_replays
 from matchlens.plans.models import backtest
 from matchlens.plans.refresh import refresh_models
 from matchlens.sources.collection import ReplayCollection
+from matchlens.sources.tables import written
 
 
 def test_refresh_keeps_collection_and_models(spark, tmp_path):
@@ -64,6 +67,28 @@ def test_backtest_counts_seasons(spark):
         assert row.mae_past >= 0 and row.mae_next >= 0
 
 
+def test_backtest_holds_out_whole_matches_in_place(spark, tmp_path, monkeypatch):
+    docs = [replay(f"m{i}", tier=1 + i % 3, season=14 + i % 2, blue=[player(score=i)], orange=[player(pid="2")])
+            for i in range(80)]
+    replays_df(spark, docs).write.parquet(f"{tmp_path}/replays.parquet")
+    kept = []
+    monkeypatch.setattr(models, "written", lambda rows, *args: kept.append(rows) or written(rows, *args))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # Plans as for more matches than can be broadcast.
+    spark.conf.set(threshold, -1)
+    try:
+        (row,) = backtest(MatchData(spark, str(tmp_path)), 14, 15).collect()
+        plan, sides = plan_of(kept[0]), kept[0].groupBy("season", "replay_id").agg(F.collect_set("tested")).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert (row.n_past, row.n_next) == (80, 80)
+    assert sorted((season, tested) for season, _, (tested,) in sides) == (
+        [(14, False)] * 30 + [(14, True)] * 10 + [(15, True)] * 40)
+    moved = [block for block in plan.split("\n\n") if ") Exchange" in block]
+    assert moved and not any("model_input" in block or "stats_" in block for block in moved)
+
+
 def test_rank_estimates(spark):
     rows = [("a", "p", "m1", 3, 4), ("a", "p", "m1", 4, None), ("a", "q", "m2", 9, None),
             ("b", "p", "m1", None, 5), (None, "p", "m1", 5, 5)]
